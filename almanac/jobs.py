@@ -305,18 +305,6 @@ def series_needing_rebuild(spark, folder):
     )
 
 
-def scan_curated(spark, folder, indicador: str = "OVERNIGHT_RATE_TICKS"):
-    """Read one label back from a curated layer holding the published table."""
-    from almanac.sources.curated import scan_curated as _scan, write_curated as _write
-
-    path = new_work_folder(spark, "curated")
-    _write(_t(spark, folder, "curated_prior"), path)
-    schema = "ano int, mes int, valor_mensal double, loaded_at timestamp_ntz, indicador string"
-    return _scan(spark, path, indicador, schema).select(
-        "indicador", "ano", "mes", "valor_mensal", "loaded_at"
-    )
-
-
 def publish_jdbc(spark, folder):
     """Replace a database table with the published curated table and read it back."""
     url, props = local_database(spark, "jdbc")

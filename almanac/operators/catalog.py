@@ -63,3 +63,19 @@ def rejected_series(raw: DataFrame, catalog: DataFrame) -> DataFrame:
         )
         .where(F.col("reason").isNotNull())
     )
+
+
+# Reference queries over the input tables, in DuckDB SQL.
+ROUTED_ROWS_SQL = """
+SELECT r.path, r.seq, r.series, lower(trim(c.grain)) AS grain
+FROM raw_observations r JOIN series_catalog c ON r.series = c.series
+WHERE lower(trim(c.grain)) IN ('daily', 'monthly')
+"""
+
+CATALOG_CHECKS_SQL = """
+SELECT series, lower(trim(grain)) AS grain, reason IS NULL AS valid, reason
+FROM (SELECT *, CASE WHEN grain IS NULL THEN 'missing_grain'
+                     WHEN lower(trim(grain)) NOT IN ('daily', 'monthly') THEN 'unknown_grain'
+                     WHEN table_name IS NULL THEN 'missing_table' END AS reason
+      FROM series_catalog) c
+"""

@@ -20,6 +20,9 @@ from almanac.functions import (
     valid_date,
     valid_value,
 )
+from almanac.functions.sql import DAILY_MONTH_END_SQL as _DAILY
+from almanac.functions.sql import TYPED_SQL as _TYPED
+from almanac.functions.sql import grain_sql as _g
 from almanac.operators.catalog import series_of_grain
 
 MONTH_KEYS = ("ano", "mes")
@@ -187,3 +190,52 @@ def sort_periods(df: DataFrame, keys: tuple[str, ...] = ("indicador",)) -> DataF
 def preview_rows(df: DataFrame, n: int = 20, keys: tuple[str, ...] = ("indicador",)) -> DataFrame:
     """The first ``n`` rows in period order, as a notebook would show them."""
     return sort_periods(df, keys).limit(n)
+
+
+# Reference queries over the input tables, in DuckDB SQL.
+
+MONTH_END_VALUES_SQL = _DAILY
+
+MONTH_END_PREVIEW_SQL = f"""
+SELECT * FROM ({_DAILY}) m ORDER BY indicador, ano NULLS FIRST, mes NULLS FIRST LIMIT 20
+"""
+
+MONTH_END_WITH_SOURCE_DATE_SQL = f"""
+SELECT upper(series) AS indicador, ano, mes, s.v AS valor_mensal, s.d AS as_of_date
+FROM (SELECT series, CAST(year(d) AS INTEGER) AS ano, CAST(month(d) AS INTEGER) AS mes,
+             arg_max_null({{'v': v, 'd': d}}, (d, path, seq)) AS s
+      FROM ({_TYPED}) t
+      WHERE series IN (SELECT series FROM series_catalog WHERE {_g()} = 'daily')
+      GROUP BY ALL) x
+"""
+
+MONTH_END_ALL_SERIES_SQL = f"""
+SELECT series, CAST(year(d) AS INTEGER) AS ano, CAST(month(d) AS INTEGER) AS mes,
+       arg_max_null(v, (d, path, seq)) AS valor_mensal
+FROM ({_TYPED}) t GROUP BY ALL
+"""
+
+MONTHLY_ROWS_SQL = f"""
+SELECT d AS data, v AS valor_mensal, upper(series) AS indicador FROM ({_TYPED}) t
+WHERE series IN (SELECT series FROM series_catalog WHERE {_g()} = 'monthly')
+"""
+
+TYPED_ROWS_SQL = f"""
+SELECT path, seq, series, d AS data, v AS valor, CAST(year(d) AS INTEGER) AS ano,
+       CAST(month(d) AS INTEGER) AS mes, upper(series) AS indicador
+FROM ({_TYPED}) t
+"""
+
+PARSED_DATES_SQL = f"SELECT path, seq, d AS data_parsed FROM ({_TYPED}) t"
+
+PARSED_VALUES_SQL = f"SELECT path, seq, v AS valor_parsed FROM ({_TYPED}) t"
+
+CALENDAR_PARTS_SQL = f"""
+SELECT path, seq, CAST(year(d) AS INTEGER) AS ano, CAST(month(d) AS INTEGER) AS mes FROM ({_TYPED}) t
+"""
+
+RENAMED_VALUES_SQL = f"SELECT series, d AS data, v AS valor_mensal FROM ({_TYPED}) t"
+
+TAGGED_ROWS_SQL = """
+SELECT path, series, year, seq, data, valor, upper(series) AS indicador FROM raw_observations
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almanac.functions import data_file_parts, stray_kind
+from almanac.functions.sql import DATA_FILES_SQL, PLAN_SQL, data_file_sql
 
 PERIOD = ("series", "year")
 
@@ -219,3 +220,82 @@ def completeness_gate(catalog: DataFrame, files: DataFrame) -> DataFrame:
     )
     all_ok = flags.select(F.coalesce(F.bool_and("has_data"), F.lit(True))).scalar()
     return flags.withColumn("all_ok", all_ok)
+
+
+# Reference queries over the input tables, in DuckDB SQL.
+REQUEST_PLAN_SQL = """
+SELECT c.series, CAST(y AS INTEGER) AS year, '01/01/' || y AS start_date, '31/12/' || y AS end_date,
+       'https://data.stats.invalid/api/series/' || c.series_id || '/values?format=json&start=01/01/'
+         || y || '&end=31/12/' || y AS url,
+       c.file_prefix || y || '.json' AS file_name
+FROM series_catalog c CROSS JOIN (SELECT unnest(range(2015, 2027)) AS y) years
+"""
+
+DISCOVERED_FILES_SQL = f"SELECT series, year, path, bytes FROM ({DATA_FILES_SQL}) f"
+
+STRAY_FILES_SQL = f"""
+SELECT path, bytes,
+       CASE WHEN regexp_extract(path, '([^/]*)$', 1) = '_SUCCESS' THEN 'marker'
+            WHEN regexp_extract(path, '([^/]*)$', 1) LIKE '.%'
+                 AND regexp_extract(path, '([^/]*)$', 1) LIKE '%.crc' THEN 'checksum'
+            WHEN regexp_matches(path, '(^|/)_temporary(/|$)') THEN 'temporary'
+            WHEN path LIKE '%.tmp' THEN 'partial'
+            ELSE 'other' END AS kind
+FROM landed_files WHERE NOT {data_file_sql()}
+"""
+
+MULTI_FILE_PERIODS_SQL = f"""
+SELECT series, year, count(*) AS n_files, sum(bytes) AS bytes, min(modified_at) AS first_modified,
+       max(modified_at) AS last_modified
+FROM ({DATA_FILES_SQL}) f GROUP BY series, year HAVING count(*) >= 2
+"""
+
+_UNREADABLE = """
+SELECT path FROM raw_observations GROUP BY path
+HAVING count(*) = 1 AND count(*) FILTER (WHERE data IS NULL AND valor IS NULL) = 1
+"""
+
+BROKEN_FILES_SQL = f"""
+SELECT * FROM (
+  SELECT f.path, f.series, f.year, f.bytes, f.modified_at,
+         CASE WHEN f.bytes = 0 THEN 'empty' WHEN u.path IS NOT NULL THEN 'unreadable' END AS problem
+  FROM ({DATA_FILES_SQL}) f LEFT JOIN ({_UNREADABLE}) u ON u.path = f.path) x
+WHERE problem IS NOT NULL
+"""
+
+MISSING_PERIODS_SQL = f"""
+SELECT series, year FROM ({PLAN_SQL}) p
+WHERE NOT EXISTS (SELECT 1 FROM ({DATA_FILES_SQL}) f WHERE f.series = p.series AND f.year = p.year)
+"""
+
+UNATTEMPTED_PERIODS_SQL = f"""
+SELECT series, year FROM ({MISSING_PERIODS_SQL}) m
+WHERE NOT EXISTS (SELECT 1 FROM api_responses a WHERE a.series = m.series AND a.year = m.year)
+"""
+
+RESUME_PERIODS_SQL = f"""
+WITH f AS ({DATA_FILES_SQL}),
+     pp AS (SELECT series, year,
+                   count(*) FILTER (WHERE bytes > 0 AND path NOT IN (SELECT path FROM ({_UNREADABLE}) u))
+                     AS n_complete
+            FROM f GROUP BY series, year)
+SELECT p.series, p.year, CASE WHEN pp.series IS NULL THEN 'no_file' ELSE 'broken_file' END AS reason
+FROM ({PLAN_SQL}) p LEFT JOIN pp ON pp.series = p.series AND pp.year = p.year
+WHERE pp.series IS NULL OR pp.n_complete = 0
+"""
+
+YEAR_COVERAGE_SQL = f"""
+WITH y AS (SELECT series, list(DISTINCT year ORDER BY year) AS ys FROM ({DATA_FILES_SQL}) f
+           WHERE year BETWEEN 2015 AND 2026 GROUP BY series)
+SELECT c.series, CAST(coalesce(len(y.ys), 0) AS BIGINT) AS n_years,
+       CAST(list_min(y.ys) AS INTEGER) AS first_year, CAST(list_max(y.ys) AS INTEGER) AS last_year,
+       CAST(coalesce(list_filter(range(list_min(y.ys), list_max(y.ys) + 1),
+                                 lambda x: NOT list_contains(y.ys, x)), []) AS INTEGER[]) AS missing_years
+FROM series_catalog c LEFT JOIN y ON y.series = c.series
+"""
+
+COMPLETENESS_SQL = f"""
+SELECT series, has_data, bool_and(has_data) OVER () AS all_ok
+FROM (SELECT c.series, c.series IN (SELECT series FROM ({DATA_FILES_SQL}) f) AS has_data
+      FROM series_catalog c) x
+"""

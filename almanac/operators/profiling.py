@@ -20,6 +20,7 @@ from almanac.functions import (
     valid_date,
     valid_value,
 )
+from almanac.functions.sql import TYPED_SQL, grain_sql
 from almanac.operators.catalog import series_of_grain, supported_series
 
 
@@ -198,3 +199,87 @@ def stale_current_year(
             "stale", F.coalesce(F.col("lag_days") > max_lag_days, F.lit(True))
         )
     )
+
+
+# Reference queries over the input tables, in DuckDB SQL.
+OBSERVATION_PROFILE_SQL = f"""
+SELECT series, count(*) AS n_rows,
+       count(*) FILTER (WHERE data_text IS NULL) AS n_null_date,
+       count(*) FILTER (WHERE data_text IS NOT NULL AND d IS NULL) AS n_bad_date,
+       count(*) FILTER (WHERE valor_text IS NULL) AS n_null_value,
+       count(*) FILTER (WHERE valor_text IS NOT NULL AND v IS NULL) AS n_bad_value,
+       count(*) FILTER (WHERE (data_text IS NOT NULL AND d IS NULL)
+                           OR (valor_text IS NOT NULL AND v IS NULL)) = 0 AS strict_ok
+FROM ({TYPED_SQL}) t GROUP BY series
+"""
+
+QUARANTINE_SQL = f"""
+SELECT path, seq, series, data_text AS data, valor_text AS valor,
+       CASE WHEN bd AND bv THEN 'bad_date_and_value' WHEN bd THEN 'bad_date' ELSE 'bad_value' END AS reason
+FROM (SELECT *, data_text IS NOT NULL AND d IS NULL AS bd, valor_text IS NOT NULL AND v IS NULL AS bv
+      FROM ({TYPED_SQL}) t) x
+WHERE bd OR bv
+"""
+
+DATE_SPAN_SQL = f"""
+SELECT series, count(*) AS n_rows, count(d) AS n_valid_dates, count(DISTINCT d) AS n_distinct_dates,
+       min(d) AS first_date, max(d) AS last_date
+FROM ({TYPED_SQL}) t GROUP BY series
+"""
+
+RAW_VOLUME_SQL = """
+SELECT series, count(DISTINCT path) AS n_files, count(*) AS n_rows,
+       count(*) / (SELECT count(*) FROM raw_observations)::DOUBLE AS share
+FROM raw_observations GROUP BY series
+"""
+
+DUPLICATE_DATES_SQL = f"""
+SELECT series, d AS data, count(*) AS n_rows, count(DISTINCT path) AS n_files, count(DISTINCT v) AS n_values
+FROM ({TYPED_SQL}) t WHERE d IS NOT NULL GROUP BY series, d HAVING count(*) >= 2
+"""
+
+OUT_OF_PERIOD_SQL = f"""
+SELECT path, seq, series, year, d AS data FROM ({TYPED_SQL}) t
+WHERE d IS NOT NULL AND year(d) <> year
+"""
+
+MISSING_MONTHS_SQL = f"""
+WITH m AS (SELECT DISTINCT series, CAST(date_trunc('month', d) AS DATE) AS m FROM ({TYPED_SQL}) t
+           WHERE d IS NOT NULL),
+     s AS (SELECT series, min(m) AS lo, max(m) AS hi FROM m GROUP BY series),
+     g AS (SELECT series, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS m FROM s)
+SELECT series, CAST(year(m) AS INTEGER) AS ano, CAST(month(m) AS INTEGER) AS mes FROM g
+WHERE NOT EXISTS (SELECT 1 FROM m x WHERE x.series = g.series AND x.m = g.m)
+"""
+
+GRAIN_MISMATCH_SQL = f"""
+WITH pm AS (SELECT series, year(d) AS y, month(d) AS mo, count(DISTINCT d) AS n FROM ({TYPED_SQL}) t
+            WHERE d IS NOT NULL GROUP BY ALL),
+     ps AS (SELECT series, max(n) AS max_dates FROM pm GROUP BY series)
+SELECT * FROM (
+  SELECT c.series, lower(trim(c.grain)) AS declared,
+         CASE WHEN ps.max_dates >= 2 THEN 'daily' ELSE 'monthly' END AS observed, ps.max_dates
+  FROM series_catalog c JOIN ps ON ps.series = c.series
+  WHERE lower(trim(c.grain)) IN ('daily', 'monthly')) x
+WHERE observed <> declared
+"""
+
+MONTHLY_CONFLICTS_SQL = f"""
+SELECT series, CAST(year(d) AS INTEGER) AS ano, CAST(month(d) AS INTEGER) AS mes, count(*) AS n_rows,
+       count(DISTINCT d) AS n_dates, count(DISTINCT v) AS n_values
+FROM ({TYPED_SQL}) t
+WHERE d IS NOT NULL AND series IN (SELECT series FROM series_catalog WHERE {grain_sql()} = 'monthly')
+GROUP BY ALL HAVING count(*) >= 2
+"""
+
+STALE_CURRENT_YEAR_SQL = f"""
+WITH r AS (SELECT * FROM ({TYPED_SQL}) t WHERE year = 2026),
+     s AS (SELECT series, max(d) AS last_date FROM r GROUP BY series),
+     l AS (SELECT f.series, max(lf.modified_at) AS landed_at
+           FROM (SELECT DISTINCT series, path FROM r) f JOIN landed_files lf ON lf.path = f.path
+           GROUP BY f.series)
+SELECT series, last_date, landed_at, lag_days, coalesce(lag_days > 7, true) AS stale
+FROM (SELECT s.series, s.last_date, l.landed_at,
+             CAST(DATE '2026-12-31' - s.last_date AS INTEGER) AS lag_days
+      FROM s LEFT JOIN l ON l.series = s.series) x
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almanac.functions import valid_date, valid_value
+from almanac.functions.sql import TYPED_SQL
 
 
 def _per_file(raw: DataFrame, listing: DataFrame) -> DataFrame:
@@ -54,3 +55,27 @@ def vintage_revisions(raw: DataFrame, listing: DataFrame) -> DataFrame:
             F.col("new.path").alias("new_path"),
         )
     )
+
+
+# Reference queries over the input tables, in DuckDB SQL.
+_PER_FILE = f"""
+SELECT p.*, coalesce(lf.modified_at, TIMESTAMP '0001-01-01') AS m
+FROM (SELECT series, d AS data, path, arg_max_null(v, seq) AS valor FROM ({TYPED_SQL}) t
+      WHERE d IS NOT NULL GROUP BY series, d, path) p
+LEFT JOIN landed_files lf ON lf.path = p.path
+"""
+
+LATEST_VINTAGE_SQL = f"""
+SELECT series, data, w.valor AS valor, w.path AS path
+FROM (SELECT series, data, arg_max_null({{'valor': valor, 'path': path}}, (m, path)) AS w
+      FROM ({_PER_FILE}) x GROUP BY series, data) y
+"""
+
+VINTAGE_REVISIONS_SQL = f"""
+SELECT series, data, o.valor AS old_valor, n.valor AS new_valor, o.path AS old_path, n.path AS new_path
+FROM (SELECT series, data, count(*) AS n_files,
+             arg_min_null({{'valor': valor, 'path': path}}, (m, path)) AS o,
+             arg_max_null({{'valor': valor, 'path': path}}, (m, path)) AS n
+      FROM ({_PER_FILE}) x GROUP BY series, data) y
+WHERE n_files >= 2 AND o.valor IS DISTINCT FROM n.valor
+"""
