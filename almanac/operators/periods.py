@@ -69,9 +69,11 @@ def request_plan(
     )
 
 
-def data_files(listing: DataFrame, root: str = "bronze") -> DataFrame:
+def data_files(
+    listing: DataFrame, root: str = "bronze", extensions: tuple[str, ...] = (".json",)
+) -> DataFrame:
     """``series, year, path, bytes, modified_at`` of the data files in a raw folder listing."""
-    parts = data_file_parts("path", root)
+    parts = data_file_parts("path", root, extensions)
     return (
         listing.select("path", "bytes", "modified_at", parts.alias("p"))
         .where(F.col("p").isNotNull())
