@@ -20,6 +20,7 @@ from almanac.functions import (
     valid_date,
     valid_value,
 )
+from almanac.functions.grouping import sort_prefix
 from almanac.functions.sql import DAILY_MONTH_END_SQL as _DAILY
 from almanac.functions.sql import TYPED_SQL as _TYPED
 from almanac.functions.sql import grain_sql as _g
@@ -78,7 +79,9 @@ def _month_end_aggregate(raw: DataFrame, strict: bool, with_as_of: bool) -> Data
     """Per series and calendar month, the value of the greatest row by (date, path, seq).
 
     ``max_by`` is reduced partially before the shuffle, so a series holding a large
-    share of all rows still sends one row per month and task.  Rows without a
+    share of all rows still sends one row per month and task.  A struct ordering
+    makes Spark aggregate by sorting; the leading hash prefix lets that sort
+    compare fixed-width keys instead of series names.  Rows without a
     valid date form one group per series with NULL ``ano`` and ``mes``.
     """
     d = valid_date("data")
@@ -101,8 +104,8 @@ def _month_end_aggregate(raw: DataFrame, strict: bool, with_as_of: bool) -> Data
         )
         aggs.append(F.max(F.col("bad").cast("int")).alias("n_bad"))
     return rows.groupBy(
-        "series", calendar_year("d").alias("ano"), calendar_month("d").alias("mes")
-    ).agg(*aggs)
+        sort_prefix("series", "d"), "series", calendar_year("d").alias("ano"), calendar_month("d").alias("mes")
+    ).agg(*aggs).drop("prefix")
 
 
 def _raise_if_bad(df: DataFrame) -> DataFrame:

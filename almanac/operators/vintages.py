@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almanac.functions import valid_date, valid_value
+from almanac.functions.grouping import sort_prefix
 from almanac.functions.sql import TYPED_SQL
 
 
@@ -27,7 +28,7 @@ def latest_vintage_observations(raw: DataFrame, listing: DataFrame) -> DataFrame
     """``series, data, valor, path``: per series and date, the row of the latest file."""
     per_file = _per_file(raw, listing)
     return (
-        per_file.groupBy("series", "data")
+        per_file.groupBy(sort_prefix("series", "data"), "series", "data")
         .agg(F.max_by(F.struct("valor", "path"), F.struct("modified_at", "path")).alias("w"))
         .select("series", "data", "w.valor", "w.path")
     )
@@ -39,7 +40,7 @@ def vintage_revisions(raw: DataFrame, listing: DataFrame) -> DataFrame:
     order = F.struct("modified_at", "path")
     row = F.struct("valor", "path")
     return (
-        per_file.groupBy("series", "data")
+        per_file.groupBy(sort_prefix("series", "data"), "series", "data")
         .agg(
             F.count("*").alias("n_files"),
             F.min_by(row, order).alias("old"),
