@@ -60,7 +60,10 @@ def _land_batch(raw_root: str, landings: str, attempt_log: str):
             F.max_by(F.struct("request_id", "requested_at", "n_records"), F.struct(*ATTEMPT_ORDER)).alias("w")
         ).select(*PERIOD, "w.request_id", "w.requested_at", "w.n_records")
         try:
-            current = read_changelog(spark, landings, LANDING_SCHEMA, list(PERIOD), list(ATTEMPT_ORDER))
+            current = read_changelog(
+                spark, landings, LANDING_SCHEMA, list(PERIOD), list(ATTEMPT_ORDER), before_batch=batch_id
+            )
+            current = current.join(winners.select(*PERIOD), list(PERIOD), "left_semi")
             current = current.select(*PERIOD, F.struct(*ATTEMPT_ORDER).alias("cur"))
             winners = winners.join(current, list(PERIOD), "left").where(
                 F.col("cur").isNull() | (F.struct(*ATTEMPT_ORDER) > F.col("cur"))

@@ -76,3 +76,16 @@ def test_stream_month_end_equals_batch(spark, workdir, sf0001):
                                   os.path.join(workdir, "ck"))
     batch = monthly_last(raw)
     assert result.exceptAll(batch).count() == 0 and batch.exceptAll(result).count() == 0
+
+
+def test_a_replayed_landing_batch_keeps_its_record(spark, workdir):
+    from almanac.streaming.attempts import LANDING_SCHEMA, _land_batch
+    from almanac.streaming.changelog import read_changelog
+
+    df = attempts(spark)
+    landings = os.path.join(workdir, "landings")
+    process = _land_batch(os.path.join(workdir, "bronze"), landings, os.path.join(workdir, "log"))
+    process(df, 0)
+    process(df, 0)
+    got = read_changelog(spark, landings, LANDING_SCHEMA, ["series", "year"], ["requested_at", "request_id"])
+    assert sorted((r.series, r.year, r.request_id) for r in got.collect()) == [("a", 2020, 2), ("b", 2021, 6)]
