@@ -1,6 +1,6 @@
 """The parsing and classification rules as DuckDB SQL text.
 
-The reference queries that test each operator are written for DuckDB over the
+The test queries of the operators are written for DuckDB over the
 same tables; they share these expressions so that every query states the rules
 the same way.
 """

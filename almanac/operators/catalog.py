@@ -65,7 +65,7 @@ def rejected_series(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-# Reference queries over the input tables, in DuckDB SQL.
+# Test queries over the input tables, in DuckDB SQL.
 ROUTED_ROWS_SQL = """
 SELECT r.path, r.seq, r.series, lower(trim(c.grain)) AS grain
 FROM raw_observations r JOIN series_catalog c ON r.series = c.series

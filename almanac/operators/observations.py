@@ -195,7 +195,7 @@ def preview_rows(df: DataFrame, n: int = 20, keys: tuple[str, ...] = ("indicador
     return sort_periods(df, keys).limit(n)
 
 
-# Reference queries over the input tables, in DuckDB SQL.
+# Test queries over the input tables, in DuckDB SQL.
 
 MONTH_END_VALUES_SQL = _DAILY
 

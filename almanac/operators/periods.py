@@ -224,7 +224,7 @@ def completeness_gate(catalog: DataFrame, files: DataFrame) -> DataFrame:
     return flags.withColumn("all_ok", all_ok)
 
 
-# Reference queries over the input tables, in DuckDB SQL.
+# Test queries over the input tables, in DuckDB SQL.
 REQUEST_PLAN_SQL = """
 SELECT c.series, CAST(y AS INTEGER) AS year, '01/01/' || y AS start_date, '31/12/' || y AS end_date,
        'https://data.stats.invalid/api/series/' || c.series_id || '/values?format=json&start=01/01/'

@@ -201,7 +201,7 @@ def stale_current_year(
     )
 
 
-# Reference queries over the input tables, in DuckDB SQL.
+# Test queries over the input tables, in DuckDB SQL.
 OBSERVATION_PROFILE_SQL = f"""
 SELECT series, count(*) AS n_rows,
        count(*) FILTER (WHERE data_text IS NULL) AS n_null_date,

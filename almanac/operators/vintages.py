@@ -58,7 +58,7 @@ def vintage_revisions(raw: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
-# Reference queries over the input tables, in DuckDB SQL.
+# Test queries over the input tables, in DuckDB SQL.
 _PER_FILE = f"""
 SELECT p.*, coalesce(lf.modified_at, TIMESTAMP '0001-01-01') AS m
 FROM (SELECT series, d AS data, path, arg_max_null(v, seq) AS valor FROM ({TYPED_SQL}) t
