@@ -357,19 +357,19 @@ def ingest_raw(spark, folder, refresh_from_year: int | None = None):
     return result.audit
 
 
-def raw_to_curated(spark, folder):
+def raw_to_curated(spark, folder, fail_on_missing: bool = True):
     """Rebuild the curated layer from the raw observations; returns the curated rows.
 
-    The input tables hold supported series without raw data, so the job reports
-    them instead of stopping.
+    Stops with ``MissingRawData`` before writing when a catalog series with a
+    supported grain has no raw data file.
     """
     work = new_work_folder(spark, "curated")
-    result = curate.raw_to_curated(
+    curate.raw_to_curated(
         _t(spark, folder, "raw_observations"),
         _t(spark, folder, "series_catalog"),
         _files(spark, folder),
         curated_path=work,
-        fail_on_missing=False,
+        fail_on_missing=fail_on_missing,
     )
     schema = "grain string, ano int, mes int, data date, valor_mensal double, indicador string"
     return spark.read.schema(schema).parquet(work).select(*curate.CURATED_COLUMNS)
