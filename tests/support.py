@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("series_catalog", "landed_files", "raw_observations", "api_responses", "curated_prior")
+TABLES = ("series_catalog", "landed_files", "raw_observations", "api_responses", "curated_prior", "lineitem")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
