@@ -108,6 +108,18 @@ def _month_end_aggregate(raw: DataFrame, strict: bool, with_as_of: bool) -> Data
     ).agg(*aggs).drop("prefix")
 
 
+def _keep_grain(agg: DataFrame, catalog: DataFrame, grain: str) -> DataFrame:
+    """Month groups of the series of one grain.
+
+    An inner join, not a semi join: the optimizer pushes a semi join below the
+    aggregate onto the raw rows, where a large catalog would mean a sort-merge
+    join keyed by series and a hot series in one task.  Joined here, the catalog
+    meets one row per series and month, broadcast or not.
+    """
+    keep = series_of_grain(catalog, grain).withColumn("keep", F.lit(True))
+    return agg.join(keep, "series").drop("keep")
+
+
 def _raise_if_bad(df: DataFrame) -> DataFrame:
     message = F.concat(
         F.lit("invalid observation text in series "),
@@ -142,11 +154,12 @@ def daily_to_monthly(
 
     The reduction runs before the catalog join, so only one row per series and
     month meets the catalog; series absent from it or of another grain drop out
-    there.  With ``sort`` the rows come ordered by label, year and month with
+    there.  Strict mode checks the rows of every series during the reduction and
+    fails only for groups that survive the join.  With ``sort`` the rows come ordered by label, year and month with
     NULLs first.  Strict mode fails on any malformed text of a daily series.
     """
     agg = _month_end_aggregate(raw, strict, with_as_of=False)
-    agg = agg.join(series_of_grain(catalog, "daily"), "series", "left_semi")
+    agg = _keep_grain(agg, catalog, "daily")
     if strict:
         agg = _raise_if_bad(agg)
     out = agg.select(
@@ -158,7 +171,7 @@ def daily_to_monthly(
 def month_end_with_as_of_date(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     """``indicador, ano, mes, valor_mensal, as_of_date``: month-end values with their source date."""
     agg = _month_end_aggregate(raw, strict=False, with_as_of=True)
-    agg = agg.join(series_of_grain(catalog, "daily"), "series", "left_semi")
+    agg = _keep_grain(agg, catalog, "daily")
     return agg.select(
         series_label("series").alias("indicador"),
         "ano",
