@@ -73,8 +73,7 @@ FROM landed_files WHERE {data_file_sql()}
 
 # The load plan: every catalog series for each year 2015 to 2026.
 PLAN_SQL = """
-SELECT c.series, CAST(y.year AS INTEGER) AS year
-FROM series_catalog c CROSS JOIN (SELECT unnest(range(2015, 2027)) AS year) y
+SELECT series, CAST(unnest(range(2015, 2027)) AS INTEGER) AS year FROM series_catalog
 """
 
 # Month-end values of the daily series.

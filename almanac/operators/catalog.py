@@ -49,10 +49,9 @@ def route_by_grain(raw: DataFrame, catalog: DataFrame) -> DataFrame:
 def rejected_series(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     """``series, grain_text, reason``: raw series that no reduction accepts, and why."""
     present = raw.select("series").distinct()
-    cat = catalog.select("series", F.col("grain").alias("grain_text"))
+    cat = catalog.select("series", F.col("grain").alias("grain_text"), F.lit(True).alias("in_catalog"))
     return (
         present.join(cat, "series", "left")
-        .join(catalog.select("series").withColumn("in_catalog", F.lit(True)), "series", "left")
         .select(
             "series",
             "grain_text",

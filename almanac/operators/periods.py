@@ -226,11 +226,11 @@ def completeness_gate(catalog: DataFrame, files: DataFrame) -> DataFrame:
 
 # Test queries over the input tables, in DuckDB SQL.
 REQUEST_PLAN_SQL = """
-SELECT c.series, CAST(y AS INTEGER) AS year, '01/01/' || y AS start_date, '31/12/' || y AS end_date,
-       'https://data.stats.invalid/api/series/' || c.series_id || '/values?format=json&start=01/01/'
+SELECT series, CAST(y AS INTEGER) AS year, '01/01/' || y AS start_date, '31/12/' || y AS end_date,
+       'https://data.stats.invalid/api/series/' || series_id || '/values?format=json&start=01/01/'
          || y || '&end=31/12/' || y AS url,
-       c.file_prefix || y || '.json' AS file_name
-FROM series_catalog c CROSS JOIN (SELECT unnest(range(2015, 2027)) AS y) years
+       file_prefix || y || '.json' AS file_name
+FROM (SELECT *, unnest(range(2015, 2027)) AS y FROM series_catalog) c
 """
 
 DISCOVERED_FILES_SQL = f"SELECT series, year, path, bytes FROM ({DATA_FILES_SQL}) f"
