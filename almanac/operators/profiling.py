@@ -151,12 +151,18 @@ def grain_mismatch_report(raw: DataFrame, catalog: DataFrame) -> DataFrame:
 def monthly_grain_conflicts(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     """Months of monthly series holding more than one observation.
 
-    Counted for every series first; the catalog then meets one row per month,
-    never the raw rows of a hot series.
+    The rows are cut to the monthly series first: daily series hold most rows,
+    and counting their distinct dates and values would cost far more than the
+    semi join, which adaptive execution broadcasts when the catalog is small and
+    splits by skew otherwise.
     """
     d = valid_date("data")
-    rows = raw.select("series", d.alias("d"), valid_value("valor").alias("v")).where(F.col("d").isNotNull())
-    months = (
+    rows = (
+        raw.join(series_of_grain(catalog, "monthly"), "series", "left_semi")
+        .select("series", d.alias("d"), valid_value("valor").alias("v"))
+        .where(F.col("d").isNotNull())
+    )
+    return (
         rows.groupBy("series", calendar_year("d").alias("ano"), calendar_month("d").alias("mes"))
         .agg(
             F.count("*").alias("n_rows"),
@@ -165,8 +171,6 @@ def monthly_grain_conflicts(raw: DataFrame, catalog: DataFrame) -> DataFrame:
         )
         .where(F.col("n_rows") >= 2)
     )
-    monthly = series_of_grain(catalog, "monthly").withColumn("keep", F.lit(True))
-    return months.join(monthly, "series").drop("keep")
 
 
 def stale_current_year(
