@@ -70,86 +70,106 @@ def monthly_passthrough(spark, folder):
 
 
 def month_end_with_as_of_date(spark, folder):
+    """Month-end value per daily series and month, with the date of the observation it came from."""
     return obs.month_end_with_as_of_date(
         _t(spark, folder, "raw_observations"), _t(spark, folder, "series_catalog")
     )
 
 
 def monthly_last(spark, folder):
+    """Month-end value per series and month for every series in the raw layer, whatever its grain."""
     return obs.monthly_last(_t(spark, folder, "raw_observations"))
 
 
 def sort_periods(spark, folder):
+    """The daily series' month-end rows, ordered by label, year and month with NULLs first."""
     return _daily_months(spark, folder, sort=True)
 
 
 def preview_rows(spark, folder, n: int = 20):
+    """The first ``n`` month-end rows in period order, as a notebook shows them."""
     return obs.preview_rows(_daily_months(spark, folder, sort=False), n)
 
 
 def typed_observations(spark, folder):
+    """The whole raw layer as one typed table with calendar parts and label; bad text becomes NULL."""
     return obs.typed_observations(_t(spark, folder, "raw_observations"))
 
 
 def parse_date(spark, folder):
+    """Each raw date text parsed day-first; the lenient result, since the tables hold malformed dates."""
     return obs.parsed_dates(_t(spark, folder, "raw_observations"), strict=False)
 
 
 def cast_value(spark, folder):
+    """Each raw value text parsed as a double; the lenient result, since the tables hold malformed values."""
     return obs.parsed_values(_t(spark, folder, "raw_observations"), strict=False)
 
 
 def calendar_parts(spark, folder):
+    """Calendar year and month of each raw row's valid date."""
     return obs.calendar_parts(_t(spark, folder, "raw_observations"))
 
 
 def rename_value(spark, folder, name: str = "valor_mensal"):
+    """Typed observations with the value column renamed in place (``valor_mensal`` by default)."""
     return obs.rename_value(_t(spark, folder, "raw_observations"), name)
 
 
 def tag_series(spark, folder):
+    """Every raw row with its label, the upper-cased series name, as the last column."""
     return obs.tag_series(_t(spark, folder, "raw_observations"))
 
 
 def route_by_grain(spark, folder):
+    """Raw rows of series with a supported grain, tagged with it, so each goes to its reduction."""
     return cat_ops.route_by_grain(_t(spark, folder, "raw_observations"), _t(spark, folder, "series_catalog"))
 
 
 def validate_catalog(spark, folder):
+    """The checks a catalog entry must pass before any work: a supported grain and a table name."""
     return cat_ops.validate_catalog(_t(spark, folder, "series_catalog"))
 
 
 # --- request attempts ---------------------------------------------------------------------
 
 def triage_responses(spark, folder):
+    """Outcome and element count of each distinct request attempt."""
     return attempts.triage_responses(_t(spark, folder, "api_responses"))
 
 
 def latest_attempt_per_period(spark, folder):
+    """The most recent attempt of each series and year, with its outcome."""
     return attempts.latest_attempt_per_period(_t(spark, folder, "api_responses"))
 
 
 def load_audit(spark, folder):
+    """Attempts per series by outcome, records of ok bodies and periods requested."""
     return attempts.load_audit(_t(spark, folder, "api_responses"))
 
 
 def response_outcome_summary(spark, folder):
+    """Attempts and series per requested year and outcome."""
     return attempts.response_outcome_summary(_t(spark, folder, "api_responses"))
 
 
 def retry_failed_periods(spark, folder):
+    """Periods whose every attempt failed, with the latest failure, to request again."""
     return attempts.retry_failed_periods(_t(spark, folder, "api_responses"))
 
 
 def retry_until_complete(spark, folder):
+    """How many retry rounds each period needed, and how it was resolved."""
     return attempts.retry_until_complete(_t(spark, folder, "api_responses"))
 
 
 def body_schema_check(spark, folder):
+    """Per series, how the elements of ok bodies deviate from the expected two fields."""
     return attempts.body_schema_check(_t(spark, folder, "api_responses"))
 
 
 def new_observations_from_responses(spark, folder):
+    """The typed observations that this run's landed bodies carry."""
     return attempts.new_observations_from_responses(_t(spark, folder, "api_responses"))
 
 
@@ -165,6 +185,7 @@ def land_raw(spark, folder):
 # --- periods and the raw folder -------------------------------------------------------------
 
 def request_plan(spark, folder):
+    """One API request per catalog series and year of the load period."""
     return _plan(spark, folder)
 
 
@@ -174,51 +195,61 @@ def fetch_periods(spark, folder):
 
 
 def discover_landed(spark, folder):
+    """The raw data files of the listing, with series and year from their folders."""
     return periods.discover_landed(_t(spark, folder, "landed_files"))
 
 
 def stray_file_report(spark, folder):
+    """Files of the listing that are not data files, by kind."""
     return periods.stray_file_report(_t(spark, folder, "landed_files"))
 
 
 def files_per_period(spark, folder):
+    """Periods with two or more data files."""
     return periods.files_per_period(_t(spark, folder, "landed_files"))
 
 
 def detect_broken_files(spark, folder):
+    """Data files that are empty or could not be read whole."""
     return periods.detect_broken_files(_t(spark, folder, "landed_files"), _t(spark, folder, "raw_observations"))
 
 
 def missing_periods(spark, folder, refresh_from_year: int | None = None):
+    """Planned periods without a data file, which a rerun fetches."""
     return periods.missing_periods(_plan(spark, folder), _files(spark, folder), refresh_from_year).select(
         "series", "year"
     )
 
 
 def unattempted_periods(spark, folder):
+    """Missing periods that the run never attempted, to fetch first on restart."""
     missing = periods.missing_periods(_plan(spark, folder), _files(spark, folder)).select("series", "year")
     return periods.unattempted_periods(missing, _t(spark, folder, "api_responses"))
 
 
 def resume_ingest_after_stop(spark, folder):
+    """Planned periods without a complete data file, and why."""
     return periods.resume_ingest_after_stop(
         _plan(spark, folder), _t(spark, folder, "landed_files"), _t(spark, folder, "raw_observations")
     )
 
 
 def series_year_coverage(spark, folder):
+    """Per catalog series, the years with data and the gaps between them."""
     return periods.series_year_coverage(
         _t(spark, folder, "series_catalog"), _files(spark, folder), LOAD_FIRST_YEAR, CURRENT_YEAR
     )
 
 
 def completeness_gate(spark, folder):
+    """Whether every catalog series has a data file; the load passes only if all do."""
     return periods.completeness_gate(_t(spark, folder, "series_catalog"), _files(spark, folder))
 
 
 # --- profiles -----------------------------------------------------------------------------
 
 def validate_observations(spark, folder):
+    """Per series, NULL and malformed texts and whether a strict run would pass."""
     return profiling.validate_observations(_t(spark, folder, "raw_observations"))
 
 
@@ -232,52 +263,63 @@ def quarantine_bad_observations(spark, folder):
 
 
 def series_date_span(spark, folder):
+    """Per series, rows, valid and distinct dates, and the first and last date."""
     return profiling.series_date_span(_t(spark, folder, "raw_observations"))
 
 
 def raw_volume_by_series(spark, folder):
+    """Per series, files, rows and share of all rows, to expose skew."""
     return profiling.raw_volume_by_series(_t(spark, folder, "raw_observations"))
 
 
 def duplicate_date_report(spark, folder):
+    """Dates held by two or more rows of a series, with their files and distinct values."""
     return profiling.duplicate_date_report(_t(spark, folder, "raw_observations"))
 
 
 def out_of_period_rows(spark, folder):
+    """Rows dated outside the year of their folder."""
     return profiling.out_of_period_rows(_t(spark, folder, "raw_observations"))
 
 
 def missing_months(spark, folder):
+    """Months inside each series' span of valid dates with no observation."""
     return profiling.missing_months(_t(spark, folder, "raw_observations"))
 
 
 def grain_mismatch_report(spark, folder):
+    """Catalog series whose date spacing contradicts their declared grain."""
     return profiling.grain_mismatch_report(_t(spark, folder, "raw_observations"), _t(spark, folder, "series_catalog"))
 
 
 def monthly_grain_conflicts(spark, folder):
+    """Months of monthly series holding more than one observation."""
     return profiling.monthly_grain_conflicts(
         _t(spark, folder, "raw_observations"), _t(spark, folder, "series_catalog")
     )
 
 
 def stale_current_year(spark, folder):
+    """Series whose current-year data stops well before the as-of date."""
     return profiling.stale_current_year(
         _t(spark, folder, "raw_observations"), _t(spark, folder, "landed_files"), CURRENT_YEAR, AS_OF, 7
     )
 
 
 def detect_value_anomalies(spark, folder):
+    """Observations far from their series-year's quartiles: rescaled values and spikes."""
     return _anomalies(_t(spark, folder, "raw_observations"))
 
 
 # --- vintages and the curated table ----------------------------------------------------------
 
 def latest_vintage_observations(spark, folder):
+    """Per series and date, the observation of the latest landed file."""
     return vintages.latest_vintage_observations(_t(spark, folder, "raw_observations"), _t(spark, folder, "landed_files"))
 
 
 def vintage_revisions(spark, folder):
+    """Values that changed between the first and the latest vintage of a series and date."""
     return vintages.vintage_revisions(_t(spark, folder, "raw_observations"), _t(spark, folder, "landed_files"))
 
 
@@ -292,14 +334,17 @@ def upsert_curated_monthly(spark, folder):
 
 
 def curated_vs_prior_diff(spark, folder):
+    """Month-end values this run adds, removes or changes against the published table."""
     return cur_ops.curated_vs_prior_diff(_t(spark, folder, "curated_prior"), _daily_months(spark, folder, sort=False))
 
 
 def catalog_curated_reconciliation(spark, folder):
+    """Labels in the catalog or the published table, and where each is missing."""
     return cur_ops.catalog_curated_reconciliation(_t(spark, folder, "series_catalog"), _t(spark, folder, "curated_prior"))
 
 
 def series_needing_rebuild(spark, folder):
+    """Catalog series whose data files changed after their last publication."""
     return cur_ops.series_needing_rebuild(
         _t(spark, folder, "series_catalog"), _files(spark, folder), _t(spark, folder, "curated_prior")
     )
@@ -314,6 +359,7 @@ def publish_jdbc(spark, folder):
 
 
 def curated_to_serving(spark, folder):
+    """Publish each catalog series' curated rows to its own table; returns the rows published."""
     url, props = local_database(spark, "serving")
     staging = new_work_folder(spark, "serving_stage")
     return serve.curated_to_serving(
@@ -324,18 +370,22 @@ def curated_to_serving(spark, folder):
 # --- estimates and models -----------------------------------------------------------------
 
 def approx_distinct_dates_per_series(spark, folder):
+    """HyperLogLog++ estimate of each series' distinct valid dates."""
     return estimates.approx_distinct_dates_per_series(_t(spark, folder, "raw_observations"))
 
 
 def approx_value_quantiles(spark, folder):
+    """Approximate 1st, 50th and 99th percentiles of each series' finite values."""
     return estimates.approx_value_quantiles(_t(spark, folder, "raw_observations"))
 
 
 def sample_observations(spark, folder, fraction: float = 0.01, seed: int = 42):
+    """A seeded Bernoulli sample of the raw rows."""
     return estimates.sample_observations(_t(spark, folder, "raw_observations"), fraction, seed)
 
 
 def forecast_next_month(spark, folder):
+    """One-step forecast of each daily series' next month-end value."""
     return _forecast(_daily_months(spark, folder, sort=False))
 
 
@@ -376,6 +426,7 @@ def raw_to_curated(spark, folder, fail_on_missing: bool = True):
 
 
 def full_load(spark, folder, policy: str = "all"):
+    """Ingest, rebuild, gate and publish in one session; returns the per-series audit."""
     work = new_work_folder(spark, "load")
     url, props = local_database(spark, "load_db")
     paths = load_plan.LoadPaths(f"{work}/bronze", f"{work}/curated", f"{work}/staging")
