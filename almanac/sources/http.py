@@ -3,7 +3,9 @@
 ``fetch_periods`` spreads the plan over ``parallelism`` tasks, which caps the
 number of concurrent requests the API sees.  Each task sends its requests with a
 timeout and retries transient failures (timeouts, resets, 429 and 5xx) with
-exponential back-off; a host that does not resolve is not retried.  Every
+exponential back-off; a host that does not resolve is not retried, and the
+task remembers it, so later requests to it fail at once instead of waiting on
+the resolver again.  Every
 attempt becomes one output row, so failures are data for the triage and the
 audit rather than exceptions that end the run.
 
@@ -17,6 +19,7 @@ from __future__ import annotations
 import datetime
 import time
 import urllib.error
+import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 
@@ -50,16 +53,23 @@ def _fetch_partition(
     backoff: float,
 ) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        unresolved: dict[str, str] = {}
         for plan in batches:
             rows = []
             for series, year, url in zip(plan["series"], plan["year"], plan["url"]):
+                host = urllib.parse.urlsplit(url).hostname or ""
                 for attempt in range(1, max_attempts + 1):
                     at = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
                     status, body, error = None, None, None
-                    try:
-                        status, body = transport(url, timeout)
-                    except OSError as exc:
-                        error = str(getattr(exc, "reason", exc)) or type(exc).__name__
+                    if host in unresolved:
+                        error = unresolved[host]
+                    else:
+                        try:
+                            status, body = transport(url, timeout)
+                        except OSError as exc:
+                            error = str(getattr(exc, "reason", exc)) or type(exc).__name__
+                            if _permanent_error_text(error):
+                                unresolved[host] = error
                     rows.append((series, int(year), url, attempt, at, status, body, error))
                     retry = (status is not None and _retryable_status(status)) or (
                         status is None and not _permanent_error_text(error)

@@ -64,3 +64,20 @@ def test_ingest_rerun_fetches_only_periods_without_files(spark, workdir):
     audit2 = {r.series: tuple(r)[1:] for r in second.audit.collect()}
     assert audit2["a"] == (6, 0, 6, 1, 2)
     assert read_raw_layer(spark, root).count() == 12
+
+
+def test_an_unresolvable_host_is_looked_up_once_per_task(spark, workdir):
+    marker = os.path.join(workdir, "looked-up")
+
+    def unresolvable_transport(url, timeout):
+        """Fails the first lookup like a resolver does, and any second one as a test failure."""
+        if os.path.exists(marker):
+            raise AssertionError("host looked up twice")
+        open(marker, "w").close()
+        raise OSError("[Errno -2] Name or service not known")
+
+    plan = request_plan(catalog(spark), 2015, 2020)
+    attempts = fetch_periods(plan, unresolvable_transport, parallelism=1, backoff=0.0).collect()
+    assert len(attempts) == 12
+    assert {r.error for r in attempts} == {"[Errno -2] Name or service not known"}
+    assert all(r.attempt == 1 for r in attempts)
