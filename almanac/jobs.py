@@ -178,8 +178,10 @@ def land_raw(spark, folder):
     from almanac.sources.raw_files import land_raw as _land
 
     root = new_work_folder(spark, "raw") + "/bronze"
-    winners = attempts.latest_ok_attempts(_t(spark, folder, "api_responses"))
-    return _land(winners, root)
+    responses = _t(spark, folder, "api_responses")
+    winners = attempts.latest_ok_winners(attempts.attempt_facts(responses)).checkpoint()
+    _land(attempts.with_bodies(winners, responses), root)
+    return winners.select("series", "year", "request_id", "n_records", "bytes")
 
 
 # --- periods and the raw folder -------------------------------------------------------------
