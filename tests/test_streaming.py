@@ -89,3 +89,24 @@ def test_a_replayed_landing_batch_keeps_its_record(spark, workdir):
     process(df, 0)
     got = read_changelog(spark, landings, LANDING_SCHEMA, ["series", "year"], ["requested_at", "request_id"])
     assert sorted((r.series, r.year, r.request_id) for r in got.collect()) == [("a", 2020, 2), ("b", 2021, 6)]
+
+
+def test_stream_discovery_keeps_the_latest_vintage_of_a_path(spark, workdir):
+    from almanac.streaming.raw_layer import run_discover_landed
+
+    t = datetime.datetime(2026, 1, 1, 0, 0, 0)
+    schema = "path string, bytes bigint, modified_at timestamp_ntz"
+    p = "bronze/series=a/year=2025/part-0.json"
+    batches = [
+        [(p, 10, t), ("bronze/series=a/year=2025/_SUCCESS", 0, t)],
+        [(p, 30, t + datetime.timedelta(days=2)), ("bronze/series=ab/year=2024/x.json", 5, t)],
+        [(p, 20, t + datetime.timedelta(days=1))],
+    ]
+    src = os.path.join(workdir, "listing")
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).write.parquet(os.path.join(src, f"part={i}"))
+    result = run_discover_landed(spark, src, spark.createDataFrame([], schema).schema,
+                                 os.path.join(workdir, "out"), os.path.join(workdir, "ck"))
+    got = sorted((r.path, r.series, r.year, r.bytes) for r in result.collect())
+    assert got == [("bronze/series=a/year=2025/part-0.json", "a", 2025, 30),
+                   ("bronze/series=ab/year=2024/x.json", "ab", 2024, 5)]
