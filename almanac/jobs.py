@@ -16,7 +16,6 @@ from __future__ import annotations
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from almanac.operators import attempts, catalog as cat_ops, curated as cur_ops
 from almanac.operators import estimates, observations as obs, periods, profiling, vintages
