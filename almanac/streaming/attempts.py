@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from almanac.functions import array_length, attempt_outcome
 from almanac.operators.attempts import ATTEMPT_ORDER, PERIOD
+from almanac.session import shared_folder
 from almanac.sources.raw_files import land_raw
 from almanac.streaming.changelog import changelog_writer, read_changelog, run_to_end
 
@@ -71,13 +72,10 @@ def _land_batch(raw_root: str, landings: str, attempt_log: str):
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
-        staged = f"{landings}/_staging/batch_id={batch_id}"
-        winners.write.mode("overwrite").parquet(staged)
-        winners = spark.read.parquet(staged)
+        winners = winners.checkpoint()
         bodies = batch.select("request_id", "body").join(winners.select("request_id"), "request_id", "left_semi")
         to_land = winners.join(bodies.dropDuplicates(["request_id"]), "request_id")
-        if to_land.limit(1).count() > 0:
-            land_raw(to_land.select(*PERIOD, "request_id", "n_records", "body"), raw_root)
+        land_raw(to_land.select(*PERIOD, "request_id", "n_records", "body"), raw_root)
         winners.write.mode("overwrite").parquet(f"{landings}/batch_id={batch_id}")
 
     return process
@@ -98,8 +96,11 @@ def run_ingest_responses(
     A later ok attempt of a period replaces its landed file.  Each micro-batch
     records its attempts once, lands its winners and then appends them to the
     landing log, all keyed by ``batch_id``, so a replayed batch repeats the
-    same writes.
+    same writes.  The landing log holds one row per landing, so comparing a
+    batch with it costs in proportion to the periods landed so far, not to the
+    attempts seen.
     """
+    shared_folder(spark)
     stream = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
