@@ -102,27 +102,22 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def digest_comparison(versions: DataFrame) -> DataFrame:
     """Digests of texts and of edited versions, and how alike they and neighbouring texts are.
 
-    ``versions`` has doc_id, text, edited_text and next_id, the document to compare with.
+    ``versions`` has doc_id, text, edited_text and next_text, that of the document to compare with.
     """
     digests = versions.select(
         "doc_id",
-        "next_id",
         F.length("text").cast("long").alias("n_chars"),
         F.sha2("edited_text", 256).alias("edited_sha256"),
         bloom_digest.digest(F.col("text")).alias("fingerprint"),
         bloom_digest.digest(F.col("edited_text")).alias("edited_fingerprint"),
+        bloom_digest.digest(F.col("next_text")).alias("next_fingerprint"),
     )
-    digests = stored(digests, "digests")
-    following = digests.select(F.col("doc_id").alias("following"), F.col("fingerprint").alias("next_fingerprint"))
-    return digests.join(following, F.col("next_id") == F.col("following"), "left").select(
-        "doc_id",
-        "n_chars",
-        "edited_sha256",
-        "fingerprint",
-        "edited_fingerprint",
-        bloom_digest.digest_likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        bloom_digest.digest_likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
-    )
+    return digests.withColumns(
+        {
+            "near_edited": bloom_digest.digest_likeness(F.col("fingerprint"), F.col("edited_fingerprint")),
+            "near_next": bloom_digest.digest_likeness(F.col("fingerprint"), F.col("next_fingerprint")),
+        }
+    ).drop("next_fingerprint")
 
 
 def training_shards(spark: SparkSession, folder: str) -> DataFrame:
