@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +22,8 @@ WINDOW, REACH, TYPICAL = 32, 16, 3.6
 FILTER_BITS, FEATURE_BITS, FILTER_FEATURES = 2048, 5, 160
 #: Bytes of short texts measured at once.
 CHUNK = 1 << 16
+#: Rows that a worker turns into Python strings at once.
+ROWS = 256
 
 _SCALE = 1 << 20
 _TERMS = np.array([0] + [round(_SCALE * c * np.log2(c)) for c in range(1, WINDOW + 1)])
@@ -147,21 +149,27 @@ def likeness(a: str | None, b: str | None) -> float:
 
 def digest(text: Column) -> Column:
     """The digest of every text; equal texts have equal digests, and NULL counts as empty."""
+    return compared(text)["digests"][0]
 
-    @F.pandas_udf("string")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series(list(digests(texts.tolist())), dtype=object)
 
-    return run(text)
+def compared(text: Column, *others: Column) -> Column:
+    """The ``digests`` of a text and of others beside it, and the ``likeness`` of each other to the first.
 
+    Both are arrays in the order of the arguments.  One worker does all of a row, a few rows at a time, so memory
+    stays near that of the rows it was sent.
+    """
 
-def digest_likeness(a: Column, b: Column) -> Column:
-    """``likeness`` of two digest columns."""
-
-    @F.pandas_udf("double")
-    def run(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for first, second in batches:
-            yield pd.Series([likeness(x, y) for x, y in zip(first, second)], dtype="float64")
-
-    return run(a, b)
+    @F.arrow_udf("digests array<string>, likeness array<double>")
+    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            rows, near = [], []
+            for at in range(0, len(columns[0]), ROWS):
+                found = zip(*(digests(c.slice(at, ROWS).to_pylist()) for c in columns))
+                for first, *rest in found:
+                    rows.append([first, *rest])
+                    near.append([likeness(first, d) for d in rest])
+            arrays = pa.array(rows, pa.list_(pa.string())), pa.array(near, pa.list_(pa.float64()))
+            yield pa.StructArray.from_arrays(arrays, ["digests", "likeness"])
+
+    # An iterator of tuples needs two columns or more.
+    return run(text, *(others or (F.lit(None).cast("string"),)))

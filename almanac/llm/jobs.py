@@ -104,20 +104,16 @@ def digest_comparison(versions: DataFrame) -> DataFrame:
 
     ``versions`` has doc_id, text, edited_text and next_text, that of the document to compare with.
     """
-    digests = versions.select(
+    found = bloom_digest.compared(F.col("text"), F.col("edited_text"), F.col("next_text")).alias("found")
+    return versions.select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited_text", 256).alias("edited_sha256"), found).select(
         "doc_id",
-        F.length("text").cast("long").alias("n_chars"),
-        F.sha2("edited_text", 256).alias("edited_sha256"),
-        bloom_digest.digest(F.col("text")).alias("fingerprint"),
-        bloom_digest.digest(F.col("edited_text")).alias("edited_fingerprint"),
-        bloom_digest.digest(F.col("next_text")).alias("next_fingerprint"),
+        "n_chars",
+        "edited_sha256",
+        F.col("found.digests")[0].alias("fingerprint"),
+        F.col("found.digests")[1].alias("edited_fingerprint"),
+        F.col("found.likeness")[0].alias("near_edited"),
+        F.col("found.likeness")[1].alias("near_next"),
     )
-    return digests.withColumns(
-        {
-            "near_edited": bloom_digest.digest_likeness(F.col("fingerprint"), F.col("edited_fingerprint")),
-            "near_next": bloom_digest.digest_likeness(F.col("fingerprint"), F.col("next_fingerprint")),
-        }
-    ).drop("next_fingerprint")
 
 
 def training_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from almanac.llm.bloom_digest import TYPICAL, WINDOW, digest, digest_likeness, digests, likeness, window_rarity
+from almanac.llm.bloom_digest import TYPICAL, WINDOW, compared, digest, digests, likeness, window_rarity
 
 
 def test_sliding_entropy_matches_each_window(some_docs):
@@ -34,7 +34,8 @@ def test_edited_texts_are_nearer_than_others(some_docs):
 
 
 def test_columns(odd_docs, no_docs):
-    rows = odd_docs.select("doc_id", digest(F.col("text")).alias("d")).withColumn("same", digest_likeness(F.col("d"), F.col("d")))
-    found = {r.doc_id: r for r in rows.collect()}
-    assert found[4].d == found[5].d and all(r.same == 1 for r in found.values())
+    rows = odd_docs.select("doc_id", compared(F.col("text"), F.col("text"), F.lit("other text")).alias("c")).collect()
+    found = {r.doc_id: r.c for r in rows}
+    assert found[4].digests == found[5].digests
+    assert all(c.digests[0] == c.digests[1] and c.likeness[0] == 1 and c.likeness[1] < 1 for c in found.values())
     assert no_docs.select(digest(F.col("text"))).count() == 0
