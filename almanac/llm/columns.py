@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.session import new_work_folder
@@ -53,3 +53,12 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = new_work_folder(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_batches(spark: SparkSession, rows: int = 500) -> None:
+    """Let the session send at most so many texts to a Python worker at once.
+
+    Spark's own limit of 10,000 rows is meant for numbers; as many long texts, and what is made
+    of them, would not fit beside the executor's heap.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from almanac.llm import bloom_digest, html_text, license_scan, mixing, pieces, quality_grade, quality_rules
 from almanac.llm import ring_sharding, secret_scan, simhash
-from almanac.llm.columns import stored, word_count
+from almanac.llm.columns import small_batches, stored, word_count
 from almanac.session import read_table
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
+    small_batches(spark)
     return read_table(spark, folder, "documents")
 
 
@@ -60,6 +61,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
+    small_batches(spark)
     texts = html_text.extract_text(read_table(spark, folder, "pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 MARK = "▁"
 #: Words kept by one Python worker, and the longest word worth keeping; both only bound memory.
-MOST_WORDS, MOST_CHARS = 200_000, 64
+MOST_WORDS, MOST_CHARS = 50_000, 64
 
 
 class WordEncoder:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.llm import jobs, mixing, pieces, quality_rules, secret_scan, simhash
-from almanac.llm.columns import let, stored
+from almanac.llm.columns import let, small_batches, stored
 
 
 def reject_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -20,6 +20,7 @@ def reject_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each near-duplicate group."""
+    small_batches(spark)
     return simhash.without_near_duplicates(docs, shingle=3, max_bits=3)
 
 
@@ -37,6 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Piece ids of every document of the mix."""
+    small_batches(spark)
     ids = docs.select("doc_id", "source", pieces.encode(F.col("text"), jobs.piece_model()).alias("ids"))
     return ids.withColumn("n_tokens", F.size("ids").cast("long"))
 
