@@ -22,7 +22,10 @@ def _col(c: Column | str) -> Column:
 
 def array_length(body: Column | str) -> Column:
     """Number of top-level elements of a complete JSON array body, else NULL."""
-    return F.json_array_length(_col(body)).cast("bigint")
+    # The parser stops at the end of the first value.  Inside another array, text after it
+    # makes that array invalid or longer.
+    alone = F.json_array_length(F.concat(F.lit("["), _col(body), F.lit(",0]"))) == 2
+    return F.when(alone, F.json_array_length(_col(body))).cast("bigint")
 
 
 def attempt_outcome(status: Column | str, body: Column | str) -> Column:

@@ -21,11 +21,12 @@ def forecast_next_month(
     """``indicador, ano, mes, forecast`` for the month after each series' last month.
 
     ``monthly`` holds ``indicador, ano, mes, valor_mensal``; undated groups and
-    NULL values are left out of the history.
+    NULL values are left out of the history.  A NaN month counts as a month, but the model
+    and the level it starts from come from the others.
     """
     hist = monthly.where(
-        F.col("ano").isNotNull() & F.col("valor_mensal").isNotNull() & ~F.isnan("valor_mensal")
-    ).select("indicador", "ano", "mes", F.col("valor_mensal").alias("v"))
+        F.col("ano").isNotNull() & F.col("valor_mensal").isNotNull()
+    ).select("indicador", "ano", "mes", F.when(~F.isnan("valor_mensal"), F.col("valor_mensal")).alias("v"))
     w = Window.partitionBy("indicador").orderBy("ano", "mes")
     diffs = hist.withColumn("d", F.col("v") - F.lag("v").over(w)).withColumn(
         "d_prev", F.lag("d").over(w)
@@ -33,7 +34,8 @@ def forecast_next_month(
     last = F.struct("ano", "mes")
     fit = diffs.groupBy("indicador").agg(
         F.count("*").alias("n"),
-        F.max_by(F.struct("ano", "mes", "v", "d"), last).alias("last"),
+        F.max_by(F.struct("ano", "mes", "d"), last).alias("last"),
+        F.max_by("v", F.when(F.col("v").isNotNull(), last)).alias("level"),
         F.regr_slope("d", "d_prev").alias("b"),
         F.regr_intercept("d", "d_prev").alias("a"),
         F.avg("d").alias("mean_d"),
@@ -47,5 +49,5 @@ def forecast_next_month(
         "indicador",
         F.year(next_month).cast("int").alias("ano"),
         F.month(next_month).cast("int").alias("mes"),
-        (F.col("last.v") + step).alias("forecast"),
+        F.coalesce(F.col("level") + step, F.lit(float("nan"))).alias("forecast"),
     )

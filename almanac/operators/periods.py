@@ -206,7 +206,7 @@ def series_year_coverage(
     )
     return cov.select(
         "series",
-        F.coalesce(F.size("years"), F.lit(0)).cast("bigint").alias("n_years"),
+        F.when(F.col("years").isNull(), 0).otherwise(F.size("years")).cast("bigint").alias("n_years"),
         first.alias("first_year"),
         last.alias("last_year"),
         F.coalesce(F.when(F.col("years").isNotNull(), gaps), F.array().cast("array<int>"))

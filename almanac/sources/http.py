@@ -2,25 +2,23 @@
 
 ``fetch_periods`` spreads the plan over ``parallelism`` tasks, which caps the
 number of concurrent requests the API sees.  Each task sends its requests with a
-timeout and retries transient failures (timeouts, resets, 429 and 5xx) with
-exponential back-off; a host that does not resolve is not retried, and the
-task remembers it, so later requests to it fail at once instead of waiting on
-the resolver again.  Every
-attempt becomes one output row, so failures are data for the triage and the
-audit rather than exceptions that end the run.
+timeout and retries transient failures (timeouts, resets, resolver errors, responses
+cut short, 429 and 5xx) with exponential back-off.  Every attempt becomes one output row, so
+failures are data for the triage and the audit rather than exceptions that end the run.
 
 A *transport* is any picklable callable ``transport(url, timeout) -> (status,
-body)`` that raises ``OSError`` when no response arrives; the default uses
+body)`` that raises ``OSError`` or ``HTTPException`` when no whole response arrives; the default uses
 ``urllib``.  Tests pass a transport that serves fixture bodies.
 """
 
 from __future__ import annotations
 
 import datetime
+import http.client
 import time
 import urllib.error
-import urllib.parse
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -33,13 +31,28 @@ ATTEMPT_SCHEMA = (
 )
 
 
+# Characters of bodies that a task holds before it hands them on.
+HELD_CHARS = 8_000_000
+
+
+def _decoded(response) -> str:
+    """The body as text: by its declared character set, else UTF-8, else one character a byte."""
+    body = response.read()
+    for charset in (response.headers.get_content_charset(), "utf-8"):
+        try:
+            return body.decode(charset)
+        except (LookupError, TypeError, UnicodeDecodeError):
+            continue
+    return body.decode("latin-1")
+
+
 def urllib_transport(url: str, timeout: float) -> tuple[int, str]:
     req = urllib.request.Request(url, headers={"Accept": "application/json"})
     try:
         with urllib.request.urlopen(req, timeout=timeout) as resp:
-            return resp.status, resp.read().decode("utf-8", errors="replace")
+            return resp.status, _decoded(resp)
     except urllib.error.HTTPError as e:
-        return e.code, e.read().decode("utf-8", errors="replace")
+        return e.code, _decoded(e)
 
 
 def _retryable_status(status: int) -> bool:
@@ -52,46 +65,34 @@ def _fetch_partition(
     max_attempts: int,
     backoff: float,
 ) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def table(rows: list[tuple]) -> pd.DataFrame:
+        columns = ["series", "year", "url", "attempt", "requested_at", "status", "body", "error"]
+        return pd.DataFrame(rows, columns=columns).astype({"status": "Int32", "year": "int32", "attempt": "int32"})
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        unresolved: dict[str, str] = {}
         for plan in batches:
-            rows = []
+            rows, held = [], 0
             for series, year, url in zip(plan["series"], plan["year"], plan["url"]):
-                host = urllib.parse.urlsplit(url).hostname or ""
                 for attempt in range(1, max_attempts + 1):
                     at = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
                     status, body, error = None, None, None
-                    if host in unresolved:
-                        error = unresolved[host]
-                    else:
-                        try:
-                            status, body = transport(url, timeout)
-                        except OSError as exc:
-                            error = str(getattr(exc, "reason", exc)) or type(exc).__name__
-                            if _permanent_error_text(error):
-                                unresolved[host] = error
+                    try:
+                        status, body = transport(url, timeout)
+                    except (OSError, http.client.HTTPException) as exc:
+                        error = str(getattr(exc, "reason", exc)) or type(exc).__name__
                     rows.append((series, int(year), url, attempt, at, status, body, error))
-                    retry = (status is not None and _retryable_status(status)) or (
-                        status is None and not _permanent_error_text(error)
-                    )
-                    if not retry or attempt == max_attempts:
+                    held += len(body or "")
+                    if attempt == max_attempts or status is not None and not _retryable_status(status):
                         break
                     time.sleep(backoff * (2 ** (attempt - 1)))
-            yield pd.DataFrame(
-                rows,
-                columns=["series", "year", "url", "attempt", "requested_at", "status", "body", "error"],
-            ).astype({"status": "Int32", "year": "int32", "attempt": "int32"})
+                if held > HELD_CHARS:
+                    yield table(rows)
+                    rows, held = [], 0
+            yield table(rows)
 
     return run
 
 
-def _permanent_error_text(error: str | None) -> bool:
-    if error is None:
-        return False
-    text = error.lower()
-    return "name resolution" in text or "name or service not known" in text or "nodename" in text
-
-
 def _ship_by_value(transport) -> None:
     """Pickle this module and the transport's module by value, so executors need no install."""
     import sys
@@ -117,6 +118,8 @@ def fetch_periods(
 ) -> DataFrame:
     """``series, year, url, attempt, requested_at, status, body, error`` per attempt.
 
+    ``request_id`` names the attempt and differs between runs, so their logs can be read together.
+
     Requests are side effects: write the result once (for example with
     ``checkpoint`` or to a staging table) before using it twice.
     """
@@ -126,7 +129,7 @@ def fetch_periods(
         plan.select("series", "year", "url")
         .repartition(parallelism)
         .mapInPandas(fn, ATTEMPT_SCHEMA)
-        .withColumn("request_id", F.monotonically_increasing_id())
+        .withColumn("request_id", F.xxhash64(F.lit(uuid.uuid4().hex), "series", "year", "attempt"))
     )
 
 

@@ -1,5 +1,6 @@
 """Fetching with an injected transport, then triage and ingest."""
 
+import http.client
 import os
 
 from pyspark.sql import functions as F
@@ -66,18 +67,33 @@ def test_ingest_rerun_fetches_only_periods_without_files(spark, workdir):
     assert read_raw_layer(spark, root).count() == 12
 
 
-def test_an_unresolvable_host_is_looked_up_once_per_task(spark, workdir):
+def test_a_resolver_error_is_retried(spark, workdir):
     marker = os.path.join(workdir, "looked-up")
 
-    def unresolvable_transport(url, timeout):
-        """Fails the first lookup like a resolver does, and any second one as a test failure."""
+    def transport(url, timeout):
+        """Fails the first lookup only, as a resolver that is busy does."""
         if os.path.exists(marker):
-            raise AssertionError("host looked up twice")
+            return 200, "[]"
         open(marker, "w").close()
-        raise OSError("[Errno -2] Name or service not known")
+        raise OSError("[Errno -3] Temporary failure in name resolution")
 
-    plan = request_plan(catalog(spark), 2015, 2020)
-    attempts = fetch_periods(plan, unresolvable_transport, parallelism=1, backoff=0.0).collect()
-    assert len(attempts) == 12
-    assert {r.error for r in attempts} == {"[Errno -2] Name or service not known"}
-    assert all(r.attempt == 1 for r in attempts)
+    attempts = fetch_periods(request_plan(catalog(spark), 2015, 2020), transport, parallelism=1, backoff=0.0).collect()
+    assert len(attempts) == 13
+    assert sorted(r.attempt for r in attempts if r.status is None or r.attempt > 1) == [1, 2]
+
+
+def test_a_response_cut_short_is_a_failed_attempt(spark):
+    def transport(url, timeout):
+        raise http.client.IncompleteRead(b"[1,")
+
+    attempts = fetch_periods(request_plan(catalog(spark), 2020, 2020), transport, max_attempts=2, backoff=0.0).collect()
+    assert len(attempts) == 4 and all(r.status is None and "IncompleteRead" in r.error for r in attempts)
+
+
+def test_attempt_ids_differ_between_runs(spark):
+    def transport(url, timeout):
+        return 200, "[]"
+
+    ids = lambda: {r.request_id for r in fetch_periods(request_plan(catalog(spark), 2015, 2020), transport).collect()}
+    first, second = ids(), ids()
+    assert len(first) == len(second) == 12 and not first & second
