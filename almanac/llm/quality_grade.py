@@ -113,7 +113,7 @@ def train(
     id: str = "doc_id",
     text: str = "text",
     grade: str = "grade",
-    most_rows: int = 20_000,
+    most_rows: int = 10_000,
     buckets: int = 1 << 17,
     **options,
 ) -> GradeModel:
@@ -131,7 +131,8 @@ def train(
         for texts in batches:
             yield pd.Series([tokens(t, buckets, places) for t in texts], dtype=object)
 
-    joined = docs.join(sample, F.col(id) == F.col("rated")).select("rated", "grade", features(F.col(text)).alias("features"))
+    # The sample has at most ``most_rows`` rows of two numbers, so it can go to every executor.
+    joined = docs.join(F.broadcast(sample), F.col(id) == F.col("rated")).select("rated", "grade", features(F.col(text)).alias("features"))
     rows = joined.toPandas().sort_values(["rated", "grade"])
     if rows["grade"].nunique() < 2:
         raise ValueError("the ratings need two grades or more")
