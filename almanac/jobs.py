@@ -3,7 +3,8 @@
 Each job takes a session and a folder holding the tables ``series_catalog``,
 ``landed_files`` (the raw folder's listing), ``raw_observations`` (the content
 of every raw data file), ``api_responses`` (the run's request log) and
-``curated_prior`` (the curated table as last published), one
+``curated_prior`` (the curated table as last published), ``series_calendars``
+and ``calendar_holidays`` (the working-day calendar of each series), one
 ``<name>.parquet`` each, and returns the job's result as a DataFrame.  Jobs that
 write files put them in a fresh folder below the session's shared folder.
 
@@ -18,7 +19,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from almanac.operators import attempts, catalog as cat_ops, curated as cur_ops
-from almanac.operators import estimates, observations as obs, periods, profiling, vintages
+from almanac.operators import estimates, monthly, observations as obs, periods, profiling, vintages, working_days
 from almanac.operators.anomalies import detect_value_anomalies as _anomalies
 from almanac.operators.forecast import forecast_next_month as _forecast
 from almanac.plans import curate, full_load as load_plan, ingest, serve
@@ -130,6 +131,30 @@ def validate_catalog(spark, folder):
     return cat_ops.validate_catalog(_t(spark, folder, "series_catalog"))
 
 
+# --- monthly statistics ---------------------------------------------------------------------
+
+def month_end_average(spark, folder):
+    """Mean of each daily series' valid values per month."""
+    return monthly.month_end_average(_t(spark, folder, "raw_observations"), _t(spark, folder, "series_catalog"))
+
+
+def accumulated_12_months(spark, folder):
+    """Each monthly series of percent changes, compounded over the last twelve months."""
+    return monthly.accumulated_12_months(_t(spark, folder, "raw_observations"), _t(spark, folder, "series_catalog"))
+
+
+def monthly_panel(spark, folder):
+    """All series on one gapless monthly grid, the last known value carried over gaps."""
+    return monthly.monthly_panel(_t(spark, folder, "raw_observations"), _t(spark, folder, "series_catalog"))
+
+
+def month_end_history(spark, folder):
+    """What each month-end value was known to be, and from when until when."""
+    return monthly.month_end_history(
+        _t(spark, folder, "raw_observations"), _t(spark, folder, "landed_files"), _t(spark, folder, "series_catalog")
+    )
+
+
 # --- request attempts ---------------------------------------------------------------------
 
 def triage_responses(spark, folder):
@@ -288,6 +313,13 @@ def missing_months(spark, folder):
     return profiling.missing_months(_t(spark, folder, "raw_observations"))
 
 
+def series_gaps_by_working_day(spark, folder):
+    """Working days inside a daily series' span on which it has no observation."""
+    return working_days.series_gaps_by_working_day(
+        *(_t(spark, folder, t) for t in ("raw_observations", "series_catalog", "series_calendars", "calendar_holidays"))
+    )
+
+
 def grain_mismatch_report(spark, folder):
     """Catalog series whose date spacing contradicts their declared grain."""
     return profiling.grain_mismatch_report(_t(spark, folder, "raw_observations"), _t(spark, folder, "series_catalog"))

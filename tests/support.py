@@ -8,7 +8,16 @@ import math
 
 import duckdb
 
-TABLES = ("series_catalog", "landed_files", "raw_observations", "api_responses", "curated_prior", "lineitem")
+TABLES = (
+    "series_catalog",
+    "landed_files",
+    "raw_observations",
+    "api_responses",
+    "curated_prior",
+    "series_calendars",
+    "calendar_holidays",
+    "lineitem",
+)
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
