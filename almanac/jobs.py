@@ -22,7 +22,7 @@ from almanac.operators import attempts, catalog as cat_ops, curated as cur_ops
 from almanac.operators import estimates, monthly, observations as obs, periods, profiling, vintages, working_days
 from almanac.operators.anomalies import detect_value_anomalies as _anomalies
 from almanac.operators.forecast import forecast_next_month as _forecast
-from almanac.plans import curate, full_load as load_plan, ingest, serve
+from almanac.plans import backfill, curate, full_load as load_plan, ingest, serve
 from almanac.session import new_work_folder, read_table
 from almanac.sources import jdbc
 from almanac.sources.http import fetch_periods as _fetch
@@ -440,6 +440,22 @@ def ingest_raw(spark, folder, refresh_from_year: int | None = None):
     return result.audit
 
 
+def backfill_gaps(spark, folder):
+    """Request the periods without a usable file, land the answers, repair broken files; the state of each period.
+
+    The recorded request log answers in place of the live API.
+    """
+    work = new_work_folder(spark, "backfill")
+    return backfill.backfill_gaps(
+        _plan(spark, folder),
+        _files(spark, folder),
+        _t(spark, folder, "raw_observations"),
+        backfill.recorded_answers(_t(spark, folder, "api_responses")),
+        f"{work}/bronze",
+        f"{work}/attempts",
+    )
+
+
 def raw_to_curated(spark, folder, fail_on_missing: bool = True):
     """Rebuild the curated layer from the raw observations; returns the curated rows.
 
@@ -462,7 +478,7 @@ def full_load(spark, folder, policy: str = "all"):
     """Ingest, rebuild, gate and publish in one session; returns the per-series audit."""
     work = new_work_folder(spark, "load")
     url, props = local_database(spark, "load_db")
-    paths = load_plan.LoadPaths(f"{work}/bronze", f"{work}/curated", f"{work}/staging")
+    paths = load_plan.LoadPaths(f"{work}/bronze", f"{work}/curated", f"{work}/staging", f"{work}/attempts")
     return load_plan.full_load(
         spark,
         _t(spark, folder, "series_catalog"),

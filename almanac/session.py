@@ -34,6 +34,12 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/almanac/{label}-{uuid.uuid4().hex}"
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists in whatever store its scheme names."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of a folder of Parquet tables, one ``<name>.parquet`` each."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
