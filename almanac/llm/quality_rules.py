@@ -32,7 +32,6 @@ RULES = (
     ("stop_word_ratio", 0.02, None),
     ("dup_line_ratio", None, 0.5),
     ("echo_ratio", None, 0.2),
-    ("number_ratio", None, 0.3),
 )
 
 
@@ -89,7 +88,6 @@ def text_statistics(text: Column) -> Column:
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
             repeated_words(words).alias("n_repeat_words"),
             F.size(stop).cast("long").alias("n_stop_words"),
-            F.size(find_all(text, "[0-9]+")).cast("long").alias("n_numbers"),
             F.size(F.filter(words, lambda w, i: w == F.get(words, i - 1))).cast("long").alias("n_echoes"),
         )
 
@@ -101,7 +99,6 @@ def text_statistics(text: Column) -> Column:
             ratio(c["n_symbols"], c["word_chars"]).alias("symbol_ratio"),
             ratio(c["n_stop_words"], c["n_words"]).alias("stop_word_ratio"),
             ratio(c["n_dup_lines"], c["n_lines"]).alias("dup_line_ratio"),
-            ratio(c["n_numbers"], c["n_words"]).alias("number_ratio"),
             ratio(c["n_echoes"], c["n_words"]).alias("echo_ratio"),
         )
 

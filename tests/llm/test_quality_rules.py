@@ -40,6 +40,15 @@ def test_verdict_rejects_junk_and_keeps_prose(spark):
         assert r.kept == r.expected, r.text
 
 
+def test_prose_with_tokens_and_contact_data_is_kept(spark):
+    # Made-up tokens, address and phone number; none of them is in use.
+    token = "269b1c0e0846a65f2d3e5c5b87c0e4c7a7a587d1"
+    prose = "The key of the old house is with the man who lives by the sea, and he is not at home today."
+    rows = [(f"{prose} It was {token} and is now {token[::-1]}.",), (f"{prose} Ask at 192.0.2.24 or call +1 (705) 555-0169.",)]
+    df = spark.createDataFrame(rows, "text string")
+    assert df.where(passes_rules(F.col("text"))).count() == len(rows)
+
+
 def test_most_labelled_documents_are_judged_as_labelled(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet").join(spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet"), "doc_id")
     s = docs.select("quality", text_statistics(F.col("text")).alias("s"))
