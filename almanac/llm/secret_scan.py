@@ -3,7 +3,8 @@
 A candidate string is judged by the Shannon entropy of a window sliding over it.  The sum of
 c * log2(c) over the window's character counts is updated for the one character that leaves
 and the one that enters, so a long string costs one step per character.  Strings on the
-allow-list are passed over.
+allow-list are passed over, and so are windows that hold a familiar passage; a random window
+elsewhere in the same string still counts.
 """
 
 from __future__ import annotations
@@ -57,11 +58,16 @@ ALLOWED = "|".join(
         r"^[A-Z_/=-]+$",  # constants
         r"^[0-9+/_=-]+$",  # numbers and dates
         r"^[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}$",  # UUIDs
-        r"(.)\1{5}",  # a character repeated
-        r"(?i:example|sample|placeholder|changeme|0123456789|abcdefgh)",
     )
 )
 
+#: Digits and letters in their order; every window over a listing of them holds eight in a row.
+_ORDER = "0123456789abcdefghijklmnopqrstuvwxyz"
+_IN_ORDER = "|".join(_ORDER[i : i + 8] for i in range(len(_ORDER) - 7))
+
+#: Passages that make the window around them no secret.
+FAMILIAR = rf"(.)\1{{5}}|(?i:example|sample|placeholder|changeme|{_IN_ORDER})"
+
 
 def _no_spans() -> Column:
     return F.array().cast("array<struct<kind: string, start: int, end: int, value: string>>")
@@ -101,10 +107,10 @@ def spans(text: Column, kind: str, pattern: str, value_group: int = 0, accept=No
     return F.filter(matches, lambda m: accept(m["value"])) if accept else matches
 
 
-def peak_entropy(value: Column, width: int = 20) -> Column:
+def peak_entropy(value: Column, width: int = 20, familiar: str | None = None) -> Column:
     """Largest Shannon entropy, in bits per character, of any ``width`` characters in a row.
 
-    NULL for shorter strings.
+    Windows that match ``familiar`` count as 0.  NULL for shorter strings.
     """
     terms = F.array(*(F.lit(c * math.log2(c) if c else 0.0) for c in range(width + 1)))
 
@@ -113,17 +119,23 @@ def peak_entropy(value: Column, width: int = 20) -> Column:
         first = F.slice(chars, 1, width)
         start = F.aggregate(F.array_distinct(first), F.lit(0.0), lambda s, c: s + terms[count(first, c)])
 
+        def lesser(least: Column, now: Column, last: Column) -> Column:
+            # Only a window more random than all before it is worth a search.
+            better = now < least
+            if familiar is not None:
+                better &= ~F.array_join(F.slice(chars, last - width + 1, width), "").rlike(familiar)
+            return F.when(better, now).otherwise(least)
+
         def step(a: Column, i: Column) -> Column:
             # The characters that stay; i is the position from 1 of the one that enters.
             stay = F.slice(chars, i - width + 1, width - 1)
             leaving, entering = count(stay, chars[i - width - 1]), count(stay, chars[i - 1])
             now = a["sum"] + terms[leaving] - terms[leaving + 1] + terms[entering + 1] - terms[entering]
-            return F.struct(now.alias("sum"), F.least(a["least"], now).alias("least"))
+            return let(now, lambda now: F.struct(now.alias("sum"), lesser(a["least"], now, i).alias("least")))
 
         entering = F.slice(F.sequence(F.lit(1), F.size(chars)), width + 1, F.size(chars))
-        least = F.aggregate(
-            entering, let(start, lambda s: F.struct(s.alias("sum"), s.alias("least"))), step, lambda a: a["least"]
-        )
+        initial = let(start, lambda s: F.struct(s.alias("sum"), lesser(terms[width], s, F.lit(width)).alias("least")))
+        least = F.aggregate(entering, initial, step, lambda a: a["least"])
         return F.when(F.size(chars) >= width, F.lit(math.log2(width)) - least / width)
 
     return let(F.filter(F.split(value, ""), lambda c: c != ""), slide)
@@ -134,6 +146,7 @@ def secret_spans(
     credentials: tuple[Credential, ...] = CREDENTIALS,
     classes: tuple[CharacterClass, ...] = CHARACTER_CLASSES,
     allowed: str = ALLOWED,
+    familiar: str = FAMILIAR,
     width: int = 20,
 ) -> Column:
     """All secrets of a text as an array of (kind, start, end, value), by start and then kind as listed.
@@ -145,7 +158,7 @@ def secret_spans(
     found = [
         spans(text, c.kind, c.pattern, c.value_group, lambda v, c=c: F.length(v) >= c.least_chars) for c in credentials
     ] + [
-        spans(text, c.kind, c.pattern, 0, lambda v, c=c: ~v.rlike(allowed) & (peak_entropy(v, width) >= c.least_bits))
+        spans(text, c.kind, c.pattern, 0, lambda v, c=c: ~v.rlike(allowed) & (peak_entropy(v, width, familiar) >= c.least_bits))
         for c in classes
     ]
     order = F.array(*(F.lit(c.kind) for c in (*credentials, *classes)))

@@ -41,6 +41,22 @@ def test_random_strings_are_found_and_words_are_not(spark):
     assert [(s.kind, s.start, s.end) for s in df.first().s] == [("random_text", 0, 20)]
 
 
+def test_familiar_passages_hide_only_their_own_window(spark):
+    # Made-up keys; the first has the layout of an unencrypted private key on one line.
+    key = "q8Zr7TnW2xLk5Vb9cYd3Hs6Mf1"
+    random = ["b3BlbnNzaC1rZXktdjEAAAAABG5vbmUAAAAEbm9uZQAAAAAAAAABAAAAMwAAAAtz" + key, f"home/example/keys/{key}", "A1C93E5B70D2F8461B9E" + "0" * 8]
+    plain = [
+        "Example-Key-0000000001",
+        "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
+        "0123456789abcdef0123456789ABCDEF",
+        "aB1" + "x" * 40,
+    ]
+    df = spark.createDataFrame([(t,) for t in random + plain], "text string")
+    found = {r.text: [s.value for s in r.s if s.kind.startswith("random")] for r in df.select("text", secret_spans(F.col("text")).alias("s")).collect()}
+    assert all(t in found[t] for t in random)
+    assert not any(found[t] for t in plain)
+
+
 def test_sliding_entropy_equals_that_of_each_window(spark):
     values = ["a" * 19, "a" * 20, "abcdefghijklmnopqrstuvwxyz", "aaaaaaaaaaaaaaaaaaaabcdefghijklmnopqrs", MADE_UP[2]]
 
