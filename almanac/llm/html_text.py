@@ -24,34 +24,66 @@ DROPPED = frozenset(
     "nav header footer aside form script style noscript template iframe object svg math canvas audio video "
     "button select option datalist textarea dialog menu head".split()
 )
-#: Class, id and role names of page furniture, as whole words of the attribute.
+#: Names of page furniture, as whole words of a class, id or role.  "has-sidebar" and the like describe the page.
+_PARTS = (
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|popup|modal|nav(?:bar|igation)?|menu|breadcrumbs?|sidebar|widget|"
+    r"disqus|respond|newsletter|footer|masthead|pagination|pager|toolbar|contentinfo|complementary"
+)
+#: Words that also stand in headings, from which sites make ids: they count only in names without a word of content.
+_TOPICS = r"notice|related|share|social|comments?|replies|subscribe|search"
+_PLAIN = (
+    r"site|page|post|posts|entry|articles?|stor(?:y|ies)|links?|items?|news|content|area|box|bar|block|body|buttons?|"
+    r"container|wrap|wrapper|inner|outer|list|section|form|field|input|icons?|media|title|header|top|bottom|main|"
+    r"left|right|thread|count|meta|author|reply|user|products?|"
+    r"facebook|twitter|linkedin|email|copyright|privacy|wp|js|[0-9]+"
+)
 FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|nav\w*|menu|"
-    r"breadcrumbs?|sidebar|widget|related|share|social|comments?|disqus|replies|respond|subscribe|newsletter|"
-    r"footer|masthead|pagination|pager|toolbar|contentinfo|complementary|search)(?:$|[\s_-])",
+    rf"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bno[_-])(?<!\bwithout[_-])(?:{_PARTS})(?:$|[\s_-])|"
+    rf"(?:^|\s)(?:(?:{_PLAIN})[_-]+)*(?:{_TOPICS})(?:[_-]+(?:{_PLAIN}|{_TOPICS}))*(?:$|\s)",
     re.IGNORECASE,
 )
+#: Furniture that may hold articles of its own, beside the one of the page.
+OTHER_ARTICLES = re.compile(r"(?:^|[\s_-])(?:related|comments?|disqus|replies|respond)(?:$|[\s_-])", re.IGNORECASE)
 CONTAINERS = frozenset("html body div section article main ul ol dl table tbody thead tfoot tr figure details fieldset center".split())
 BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre blockquote figcaption caption address hr summary legend".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = frozenset(("article", "main"))
+#: Elements that no name makes furniture.
+NEVER_NAMED = ARTICLE | frozenset("html body h1 h2 h3 h4 h5 h6".split())
+#: Elements whose end tag may be left out, and the elements whose start ends them.
+_CELLS, _TERMS, _ROWS = ("td", "th"), ("dt", "dd"), ("thead", "tbody", "tfoot")
+ENDED_BY = {"li": ("li",), "tr": ("tr",)} | {t: group for group in (_CELLS, _TERMS, _ROWS) for t in group}
+LISTS = frozenset("ul ol menu dl table article main section".split())
+#: Elements that may stand inside a paragraph.
+INLINE = frozenset("script style noscript template iframe object svg math canvas audio video button select option datalist textarea".split())
+NO_PARAGRAPH = CONTAINERS | DROPPED
+
+
+class _Name:
+    """The name of an element that is furniture unless it turns out to hold the page's article."""
+
+    __slots__ = ("other_articles", "furniture")
+
+    def __init__(self, other_articles: bool):
+        self.other_articles, self.furniture = other_articles, True
 
 
 class _Element:
-    __slots__ = ("tag", "dropped", "article", "digest", "ids")
+    __slots__ = ("tag", "dropped", "article", "digest", "ids", "names")
 
-    def __init__(self, tag: str, dropped: bool, article: bool, ids: tuple[int, ...]):
-        self.tag, self.dropped, self.article, self.ids = tag, dropped, article, ids
+    def __init__(self, tag: str, dropped: bool, article: bool, ids: tuple[int, ...], names: tuple[_Name, ...]):
+        self.tag, self.dropped, self.article, self.ids, self.names = tag, dropped, article, ids, names
         self.digest = xxhash.xxh64(tag)
 
 
 class PageReader(HTMLParser):
-    """Reads one page into ``blocks``: (text, numbers of the elements around it, in an article or not)."""
+    """Reads one page into ``blocks``: (text, numbers and names of the elements around it, in an article or not)."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open = [_Element("", False, False, ())]
-        self.blocks: list[tuple[str, tuple[int, ...], bool]] = []
+        self.open = [_Element("", False, False, (), ())]
+        self.blocks: list[tuple[str, tuple[int, ...], tuple[_Name, ...], bool]] = []
+        self.seen_article = False
         self.hashes: list[int] = []
         self.pending: list[str] = []
         self.title: list[str] = []
@@ -65,7 +97,24 @@ class PageReader(HTMLParser):
             if text:
                 top.digest.update(text)
                 if not top.dropped:
-                    self.blocks.append((text, top.ids, top.article))
+                    self.blocks.append((text, top.ids, top.names, top.article))
+
+    def end_open(self, tags: tuple[str, ...], within: frozenset[str]) -> None:
+        """Close the nearest open element of ``tags``, unless one of ``within`` is nearer."""
+        for i in range(len(self.open) - 1, 0, -1):
+            if self.open[i].tag in tags:
+                self.end_block()
+                while len(self.open) > i:
+                    self.close_element()
+                return
+            if self.open[i].tag in within:
+                return
+
+    def hold_article(self) -> None:
+        """An article starts: what is around it is no furniture, save for comments and the like after the first."""
+        for name in self.open[-1].names:
+            if not (self.seen_article and name.other_articles):
+                name.furniture = False
 
     def handle_starttag(self, tag, attrs):
         if tag == "br":
@@ -74,18 +123,27 @@ class PageReader(HTMLParser):
             self.in_title = True
         elif tag in BLOCKS or tag in CONTAINERS or tag in DROPPED:
             self.end_block()
-        named = any(k in ("class", "id", "role") and v and FURNITURE.search(v) for k, v in attrs) if attrs else False
+            if tag in ENDED_BY:
+                self.end_open(ENDED_BY[tag], LISTS)
+            if tag not in INLINE:
+                self.end_open(("p",), NO_PARAGRAPH)
+        names = [v for k, v in attrs if k in ("class", "id", "role") and v and FURNITURE.search(v)]
+        named = bool(names) and tag not in NEVER_NAMED
         if tag in VOID or not (tag in CONTAINERS or tag in DROPPED or named):
             return
         self.end_block()
         parent = self.open[-1]
-        # A page-wide wrapper may carry any class, and an article may have a header of its own.
-        furniture = named and tag not in ("html", "body") or tag in DROPPED and not (tag == "header" and parent.article)
+        if tag in ARTICLE:
+            self.hold_article()
+            self.seen_article |= tag == "article"
+        # An article may have a header of its own.
+        dropped = parent.dropped or tag in DROPPED and not (tag == "header" and parent.article)
         inner = tag not in ("html", "body") and tag not in ARTICLE
         if inner:
             self.hashes.append(0)
         ids = parent.ids + (len(self.hashes) - 1,) if inner else parent.ids
-        self.open.append(_Element(tag, parent.dropped or furniture, parent.article or tag in ARTICLE, ids))
+        around = parent.names + (_Name(any(map(OTHER_ARTICLES.search, names))),) if named else parent.names
+        self.open.append(_Element(tag, dropped, parent.article or tag in ARTICLE, ids, around))
 
     def handle_endtag(self, tag):
         if tag == "title":
@@ -123,10 +181,10 @@ def read_page(html: str | None) -> tuple[str, list[tuple[str, list[int]]]]:
     reader.end_block()
     while len(reader.open) > 1:
         reader.close_element()
-    blocks = reader.blocks
-    if any(article for _, _, article in blocks):
-        blocks = [b for b in blocks if b[2]]
-    return " ".join("".join(reader.title).split()), [(text, [reader.hashes[i] for i in ids]) for text, ids, _ in blocks]
+    blocks = [b for b in reader.blocks if not any(name.furniture for name in b[2])]
+    if any(b[3] for b in blocks):
+        blocks = [b for b in blocks if b[3]]
+    return " ".join("".join(reader.title).split()), [(text, [reader.hashes[i] for i in ids]) for text, ids, _, _ in blocks]
 
 
 BLOCK_TYPE = pa.list_(pa.struct([("text", pa.string()), ("subtrees", pa.list_(pa.int64()))]))

@@ -26,6 +26,25 @@ def test_copies_of_one_article_are_no_template(spark):
     assert set(texts(extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))).values()) == {"Copied text"}
 
 
+def test_names_never_take_the_article(spark):
+    # Made-up pages with names that only look like page furniture, or whose elements lack an end tag.
+    story = "<p>First</p><p>Second</p>"
+    comments = '<div id="comments"><article class="comment-body"><p>Me too</p></article></div>'
+    pages = [
+        (f'<article class="post has-sidebar">{story}</article>', "First\nSecond"),
+        (f'<main class="widget">{story}</main>', "First\nSecond"),
+        (f'<div class="layout-with-sidebar">{story}</div>', "First\nSecond"),
+        (f'<div class="sidebar widget"><p>Before</p><article>{story}</article></div>', "First\nSecond"),
+        (f'<div class="comments-open related"><main><article>{story}</article>{comments}</main></div>', "First\nSecond"),
+        (f'<article><section id="related-work"><h2 id="search">Search</h2>{story}</section></article>', "Search\nFirst\nSecond"),
+        ('<section id="binary-search"><p>Halve</p></section><section id="related-posts"><p>More</p></section>', "Halve"),
+        ('<article><p class="share">Share this<p>First<p class="promo">Buy<h2>Part</h2><p>Second</article>', "First\nPart\nSecond"),
+        ('<ul><li class="share">Share this<li>First</ul><table><tr class="banner"><td>Buy<tr><td>Second</table>', "First\nSecond"),
+    ]
+    df = spark.createDataFrame([(n, "http://a.example/", html) for n, (html, _) in enumerate(pages)], "page_id long, url string, html string")
+    assert texts(extract_text(df)) == {n: text for n, (_, text) in enumerate(pages)}
+
+
 def test_odd_pages(spark):
     rows = [
         (1, None, None),
