@@ -113,32 +113,32 @@ def train(
     id: str = "doc_id",
     text: str = "text",
     grade: str = "grade",
-    most_rows: int = 10_000,
+    most_rows: int = 20_000,
     buckets: int = 1 << 17,
     **options,
 ) -> GradeModel:
     """Fit the model on at most ``most_rows`` rated documents, chosen by a hash of their id.
 
-    Only the tokens of these documents' texts reach the driver.  Ratings without a grade or document
+    Only the tokens of these documents' texts reach the driver, four bytes each.  Ratings without a grade or document
     are passed over.
     """
     rated = ratings.where(F.col(grade).isNotNull()).select(F.col(id).alias("rated"), F.col(grade).cast("int").alias("grade"))
     sample = rated.orderBy(F.xxhash64("rated"), "rated", "grade").limit(most_rows)
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("binary")
     def features(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         places: dict[str, int] = {}
         for texts in batches:
-            yield pd.Series([tokens(t, buckets, places) for t in texts], dtype=object)
+            yield pd.Series([tokens(t, buckets, places).tobytes() for t in texts], dtype=object)
 
     # The sample has at most ``most_rows`` rows of two numbers, so it can go to every executor.
     joined = docs.join(F.broadcast(sample), F.col(id) == F.col("rated")).select("rated", "grade", features(F.col(text)).alias("features"))
-    rows = joined.toPandas().sort_values(["rated", "grade"])
+    rows = joined.toArrow().to_pandas().sort_values(["rated", "grade"])
     if rows["grade"].nunique() < 2:
         raise ValueError("the ratings need two grades or more")
     levels = {g: i for i, g in enumerate(sorted(rows["grade"].unique()))}
     return fit_grades(
-        [np.asarray(f, dtype=np.int32) for f in rows["features"]], rows["grade"].map(levels).to_numpy(), buckets, **options
+        [np.frombuffer(f, dtype=np.int32) for f in rows["features"]], rows["grade"].map(levels).to_numpy(), buckets, **options
     )
 
 

@@ -1,3 +1,5 @@
+from zlib import crc32
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -33,3 +35,11 @@ def test_odd_rows(spark, odd_docs, no_docs):
     assert no_docs.select(grade(F.col("text"), model)).count() == 0
     with pytest.raises(ValueError):
         train(odd_docs, ratings.where("grade = 1"))
+
+
+def test_rare_signs_among_many_ratings_count(spark):
+    # Made-up ratings: 12 of 20,000 texts hold the one word that tells the lower grade.
+    rare = F.col("doc_id") % 1700 == 5
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.when(rare, "plain vexillum").otherwise("plain text").alias("text"))
+    model = train(docs, docs.select("doc_id", F.when(rare, 0).otherwise(1).alias("grade")), rounds=2)
+    assert model.weights[crc32(b"vexillum") % len(model.weights)] < 0
