@@ -2,9 +2,10 @@
 
 ``fetch_periods`` spreads the plan over ``parallelism`` tasks, which caps the
 number of concurrent requests the API sees.  Each task sends its requests with a
-timeout and retries transient failures (timeouts, resets, resolver errors, responses
-cut short, 429 and 5xx) with exponential back-off.  Every attempt becomes one output row, so
-failures are data for the triage and the audit rather than exceptions that end the run.
+timeout.  Transient failures (timeouts, resets, resolver errors, responses cut short, 429 and
+5xx) are sent again in rounds: each round waits once, longer every time, and then sends only what failed
+in the one before, so an outage costs a task a few waits and not one per period.  Every attempt becomes one output
+row, so failures are data for the triage and the audit rather than exceptions that end the run.
 
 A *transport* is any picklable callable ``transport(url, timeout) -> (status,
 body)`` that raises ``OSError`` or ``HTTPException`` when no whole response arrives; the default uses
@@ -72,8 +73,12 @@ def _fetch_partition(
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for plan in batches:
             rows, held = [], 0
-            for series, year, url in zip(plan["series"], plan["year"], plan["url"]):
-                for attempt in range(1, max_attempts + 1):
+            due = list(zip(plan["series"], plan["year"], plan["url"]))
+            for attempt in range(1, max_attempts + 1):
+                if attempt > 1:
+                    time.sleep(backoff * 2 ** (attempt - 2))
+                failed = []
+                for series, year, url in due:
                     at = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
                     status, body, error = None, None, None
                     try:
@@ -81,13 +86,15 @@ def _fetch_partition(
                     except (OSError, http.client.HTTPException) as exc:
                         error = str(getattr(exc, "reason", exc)) or type(exc).__name__
                     rows.append((series, int(year), url, attempt, at, status, body, error))
+                    if status is None or _retryable_status(status):
+                        failed.append((series, year, url))
                     held += len(body or "")
-                    if attempt == max_attempts or status is not None and not _retryable_status(status):
-                        break
-                    time.sleep(backoff * (2 ** (attempt - 1)))
-                if held > HELD_CHARS:
-                    yield table(rows)
-                    rows, held = [], 0
+                    if held > HELD_CHARS:
+                        yield table(rows)
+                        rows, held = [], 0
+                due = failed
+                if not due:
+                    break
             yield table(rows)
 
     return run

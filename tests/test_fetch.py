@@ -2,6 +2,7 @@
 
 import http.client
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -97,3 +98,14 @@ def test_attempt_ids_differ_between_runs(spark):
     ids = lambda: {r.request_id for r in fetch_periods(request_plan(catalog(spark), 2015, 2020), transport).collect()}
     first, second = ids(), ids()
     assert len(first) == len(second) == 12 and not first & second
+
+
+def test_an_outage_costs_one_wait_a_round(spark):
+    def transport(url, timeout):
+        raise OSError("[Errno -3] Temporary failure in name resolution")
+
+    plan = spark.range(1000).selectExpr("concat('s', id) AS series", "2020 AS year", "'http://unreachable' AS url")
+    start = time.monotonic()
+    attempts = fetch_periods(plan, transport, parallelism=4, max_attempts=3, backoff=1.0).groupBy("attempt").count().collect()
+    assert {r.attempt: r["count"] for r in attempts} == {1: 1000, 2: 1000, 3: 1000}
+    assert time.monotonic() - start < 60
