@@ -392,11 +392,18 @@ def publish_jdbc(spark, folder):
 
 
 def curated_to_serving(spark, folder):
-    """Publish each catalog series' curated rows to its own table; returns the rows published."""
+    """Publish each catalog series' curated rows to its own table; returns what the tables then hold."""
     url, props = local_database(spark, "serving")
-    staging = new_work_folder(spark, "serving_stage")
     return serve.curated_to_serving(
-        spark, _t(spark, folder, "curated_prior"), _t(spark, folder, "series_catalog"), url, props, staging
+        spark, _t(spark, folder, "curated_prior"), _t(spark, folder, "series_catalog"), url, props
+    )
+
+
+def publish_and_verify(spark, folder):
+    """Publish the curated table to all serving tables, read them back and report whether each holds what it should."""
+    url, props = local_database(spark, "serving")
+    return serve.publish_and_verify(
+        spark, _t(spark, folder, "curated_prior"), _t(spark, folder, "series_catalog"), url, props
     )
 
 
