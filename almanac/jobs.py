@@ -15,6 +15,7 @@ The load period of these tables runs from ``LOAD_FIRST_YEAR`` to
 from __future__ import annotations
 
 import datetime
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +28,8 @@ from almanac.session import new_work_folder, read_table
 from almanac.sources import jdbc
 from almanac.sources.http import fetch_periods as _fetch
 
+log = logging.getLogger(__name__)
+
 # Load period of the input tables: 2015 to the year of the run.
 LOAD_FIRST_YEAR = 2015
 CURRENT_YEAR = 2026
@@ -463,29 +466,34 @@ def backfill_gaps(spark, folder):
     )
 
 
-def raw_to_curated(spark, folder, fail_on_missing: bool = True):
+def raw_to_curated(spark, folder):
     """Rebuild the curated layer from the raw observations; returns the curated rows.
 
-    Stops with ``MissingRawData`` before writing when a catalog series with a
-    supported grain has no raw data file.
+    The run's report lies beside the layer: ``found`` lists the catalog series with and without
+    raw files, ``rejected`` those without a usable grain.  Supported series without files are logged as a failure.
     """
     work = new_work_folder(spark, "curated")
-    curate.raw_to_curated(
+    result = curate.raw_to_curated(
         _t(spark, folder, "raw_observations"),
         _t(spark, folder, "series_catalog"),
         _files(spark, folder),
-        curated_path=work,
-        fail_on_missing=fail_on_missing,
+        curated_path=f"{work}/layer",
     )
+    result.found.write.parquet(f"{work}/found")
+    result.rejected.write.parquet(f"{work}/rejected")
+    try:
+        result.check()
+    except curate.MissingRawData as failure:
+        log.error("the rebuild is incomplete: %s (report in %s)", failure, work)
     schema = "grain string, ano int, mes int, data date, valor_mensal double, indicador string"
-    return spark.read.schema(schema).parquet(work).select(*curate.CURATED_COLUMNS)
+    return spark.read.schema(schema).parquet(f"{work}/layer").select(*curate.CURATED_COLUMNS)
 
 
 def full_load(spark, folder, policy: str = "all"):
     """Ingest, rebuild, gate and publish in one session; returns the per-series audit."""
     work = new_work_folder(spark, "load")
     url, props = local_database(spark, "load_db")
-    paths = load_plan.LoadPaths(f"{work}/bronze", f"{work}/curated", f"{work}/staging", f"{work}/attempts")
+    paths = load_plan.LoadPaths(f"{work}/bronze", f"{work}/curated", f"{work}/attempts")
     return load_plan.full_load(
         spark,
         _t(spark, folder, "series_catalog"),

@@ -19,9 +19,13 @@ from almanac.functions.sql import ATTEMPTS_SQL, DATA_FILES_SQL, PLAN_SQL
 from almanac.operators.attempts import ATTEMPT_ORDER, attempt_facts, latest_ok_winners, with_bodies
 from almanac.operators.periods import PERIOD, file_contents
 from almanac.session import folder_exists, shared_folder
-from almanac.sources.raw_files import land_raw
+from almanac.sources.raw_files import land_over
 
 ANSWER_COLUMNS = ("request_id", *PERIOD, "requested_at", "status", "error", "body")
+ANSWER_SCHEMA = (
+    "request_id bigint, series string, year int, requested_at timestamp_ntz, status int, error string, "
+    "body string, outcome string, n_records bigint, bytes bigint"
+)
 
 
 def recorded_answers(responses: DataFrame) -> Callable[[DataFrame], DataFrame]:
@@ -67,18 +71,10 @@ def period_files(plan: DataFrame, files: DataFrame, raw: DataFrame) -> DataFrame
 
 
 def _land(answers: DataFrame, periods: DataFrame, raw_root: str) -> None:
-    """Write accepted bodies, over the period's broken files where it has any.
-
-    The first broken file gets the body and any further one an empty array, so that
-    no broken file is left and no observation is stored twice.
-    """
+    """Write accepted bodies, over the period's broken files where it has any."""
     bodies = with_bodies(latest_ok_winners(answers.drop("body")), answers)
-    names = F.when(F.size("broken") > 0, F.sort_array("broken")).otherwise(F.array("file_name"))
-    targets = periods.select(*PERIOD, F.posexplode(names).alias("nth", "file_name"))
-    land_raw(
-        bodies.join(targets, list(PERIOD)).withColumn("body", F.when(F.col("nth") == 0, F.col("body")).otherwise("[]")),
-        raw_root,
-    )
+    broken = periods.select(*PERIOD, F.explode("broken").alias("path"))
+    land_over(bodies.join(periods.select(*PERIOD, "file_name"), list(PERIOD)), broken, raw_root)
 
 
 def backfill_gaps(
@@ -104,7 +100,8 @@ def backfill_gaps(
     gaps = periods.where(~F.col("usable"))
     waves = [gaps]
     if folder_exists(spark, attempts_path):
-        attempted = spark.read.parquet(attempts_path).select(*PERIOD).distinct().checkpoint()
+        # A run stopped during its first requests left a folder without a finished file.
+        attempted = spark.read.schema(ANSWER_SCHEMA).parquet(attempts_path).select(*PERIOD).distinct().checkpoint()
         waves = [gaps.join(attempted, list(PERIOD), how) for how in ("left_anti", "left_semi")]
     run = f"{attempts_path}/run={uuid.uuid4().hex}"
     for nth, wave in enumerate(waves):

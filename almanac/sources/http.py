@@ -141,10 +141,10 @@ def fetch_periods(
 
 
 def fetch_to_table(plan: DataFrame, path: str, **options) -> DataFrame:
-    """Fetch once and keep the attempts as a table; returns the table.
+    """Fetch once and keep the attempts as a new table at ``path``; returns the table.
 
     Reading the table instead of the fetch plan means a second use, or a task
     retried after an executor loss downstream, never sends the requests again.
     """
-    fetch_periods(plan, **options).write.mode("overwrite").parquet(path)
+    fetch_periods(plan, **options).write.parquet(path)
     return plan.sparkSession.read.parquet(path)
