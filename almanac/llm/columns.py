@@ -44,6 +44,19 @@ def total(numbers: Column, zero: Column | None = None) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("long") if zero is None else zero, lambda a, x: a + x)
 
 
+def running(items: Column, start: Column, step: Callable[[Column, Column], Column], chunk: int = 64) -> Column:
+    """``start`` and what ``step(so far, item)`` makes of it after every item: a running sum or maximum of numbers from 0.
+
+    Appending to an array copies it, so this goes by chunks: first over the results of whole
+    chunks, then inside each.
+    """
+    grown = lambda part, first: F.aggregate(part, F.array(first), lambda a, x: F.array_append(a, step(F.element_at(a, -1), x)))
+    parts = F.transform(F.sequence(F.lit(0), F.floor(F.size(items) / chunk).cast("int")), lambda k: F.slice(items, k * chunk + 1, chunk))
+    whole = lambda parts: F.transform(parts, lambda p: F.aggregate(p, F.lit(0).cast("long"), step))
+    inside = lambda parts, before: F.flatten(F.transform(parts, lambda p, k: F.slice(grown(p, before[k]), F.when(k == 0, 1).otherwise(2), chunk + 1)))
+    return let(parts, lambda p: let(grown(whole(p), start), lambda before: inside(p, before)))
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """The rows, written once to the cluster's shared folder and read back.
 

@@ -21,7 +21,7 @@ from almanac.llm.columns import stored
 
 #: Elements whose text is never part of an article.
 DROPPED = frozenset(
-    "nav header footer aside form script style noscript template iframe object svg math canvas audio video "
+    "nav header footer aside script style noscript template iframe object svg math canvas audio video "
     "button select option datalist textarea dialog menu head".split()
 )
 #: Names of page furniture, as whole words of a class, id or role.  "has-sidebar" and the like describe the page.
@@ -44,7 +44,7 @@ FURNITURE = re.compile(
 )
 #: Furniture that may hold articles of its own, beside the one of the page.
 OTHER_ARTICLES = re.compile(r"(?:^|[\s_-])(?:related|comments?|disqus|replies|respond)(?:$|[\s_-])", re.IGNORECASE)
-CONTAINERS = frozenset("html body div section article main ul ol dl table tbody thead tfoot tr figure details fieldset center".split())
+CONTAINERS = frozenset("html body div section article main ul ol dl table tbody thead tfoot tr figure details fieldset center form".split())
 BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre blockquote figcaption caption address hr summary legend".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = frozenset(("article", "main"))
@@ -59,13 +59,17 @@ INLINE = frozenset("script style noscript template iframe object svg math canvas
 NO_PARAGRAPH = CONTAINERS | DROPPED
 
 
+TITLE_END = re.compile("</title", re.IGNORECASE)
+OPEN_TITLE = re.compile(r"(<title\b[^>]*>[^<]*)", re.IGNORECASE)
+
+
 class _Name:
-    """The name of an element that is furniture unless it turns out to hold the page's article."""
+    """A form, or an element named like furniture: it is that unless it turns out to hold the page's article."""
 
-    __slots__ = ("other_articles", "furniture")
+    __slots__ = ("other_articles", "furniture", "chars")
 
     def __init__(self, other_articles: bool):
-        self.other_articles, self.furniture = other_articles, True
+        self.other_articles, self.furniture, self.chars = other_articles, True, 0
 
 
 class _Element:
@@ -128,7 +132,7 @@ class PageReader(HTMLParser):
             if tag not in INLINE:
                 self.end_open(("p",), NO_PARAGRAPH)
         names = [v for k, v in attrs if k in ("class", "id", "role") and v and FURNITURE.search(v)]
-        named = bool(names) and tag not in NEVER_NAMED
+        named = tag == "form" or bool(names) and tag not in NEVER_NAMED
         if tag in VOID or not (tag in CONTAINERS or tag in DROPPED or named):
             return
         self.end_block()
@@ -173,14 +177,25 @@ class PageReader(HTMLParser):
 def read_page(html: str | None) -> tuple[str, list[tuple[str, list[int]]]]:
     """A page's title, and its text blocks with the hashes of the subtrees around each.
 
-    Where the page marks an article, only that counts.
+    Where the page marks an article, only that counts.  Elsewhere, what holds most of the page's text is
+    no furniture, whatever its name: sites wrap whole pages in forms and in elements named for a feature.
     """
     reader = PageReader()
-    reader.feed(html or "")
+    html = html or ""
+    if not TITLE_END.search(html):
+        html = OPEN_TITLE.sub(r"\1</title>", html, count=1)
+    reader.feed(html)
     reader.close()
     reader.end_block()
     while len(reader.open) > 1:
         reader.close_element()
+    if not any(b[3] for b in reader.blocks):
+        for text, _, names, _ in reader.blocks:
+            for name in names:
+                name.chars += len(text)
+        half = sum(len(b[0]) for b in reader.blocks) / 2
+        for name in {name for b in reader.blocks for name in b[2]}:
+            name.furniture &= name.other_articles or name.chars <= half
     blocks = [b for b in reader.blocks if not any(name.furniture for name in b[2])]
     if any(b[3] for b in blocks):
         blocks = [b for b in blocks if b[3]]

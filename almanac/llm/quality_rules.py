@@ -14,7 +14,7 @@ from almanac.llm.columns import WORD, find_all, let, total, words_of
 SYMBOL = r"[#*$%&|<>]"
 WINDOW = 8
 
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words of English, German, French, Indonesian and Spanish; Dutch, Italian and Portuguese share many.
 STOP_WORDS = (
     "a", "and", "are", "as", "at", "be", "by", "for", "from", "have", "in", "is", "it", "not", "of", "on", "or",
     "that", "the", "this", "to", "was", "with", "you",
@@ -22,9 +22,14 @@ STOP_WORDS = (
     "von", "zu",
     "au", "avec", "dans", "de", "du", "en", "est", "et", "la", "le", "les", "pas", "pour", "que", "qui", "sur",
     "un", "une",
+    "dan", "di", "ini", "itu", "yang", "untuk", "dengan", "tidak",
     "al", "con", "del", "el", "es", "las", "lo", "los", "no", "para", "por", "se", "su", "una", "y",
 )
 
+#: Letters that none of these languages uses.  Texts where they are common have no list of stop words.
+OTHER_LETTERS = r"[\p{L}&&[^A-Za-zÀ-ÿŒœẞŸ]]+"
+OTHER_LANGUAGE = 0.05
+
 #: Statistic, smallest and largest accepted value (None: no limit).
 RULES = (
     ("mean_word_chars", 2.0, 16.0),
@@ -71,7 +76,10 @@ def repeated_words(words: Column, width: int = WINDOW) -> Column:
 
 
 def text_statistics(text: Column) -> Column:
-    """Counts and ratios of a text as one struct; a NULL text counts as empty, with ratios of 0."""
+    """Counts and ratios of a text as one struct; a NULL text counts as empty, with ratios of 0.
+
+    ``stop_word_ratio`` is NULL for texts in a language without a list of stop words.
+    """
     text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(WORD))
 
@@ -88,6 +96,7 @@ def text_statistics(text: Column) -> Column:
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
             repeated_words(words).alias("n_repeat_words"),
             F.size(stop).cast("long").alias("n_stop_words"),
+            F.size(find_all(text, OTHER_LETTERS)).alias("n_other_letters"),
             F.size(F.filter(words, lambda w, i: w == F.get(words, i - 1))).cast("long").alias("n_echoes"),
         )
 
@@ -97,7 +106,9 @@ def text_statistics(text: Column) -> Column:
             *(c[k].alias(k) for k in kept),
             ratio(c["word_chars"], c["n_words"]).alias("mean_word_chars"),
             ratio(c["n_symbols"], c["word_chars"]).alias("symbol_ratio"),
-            ratio(c["n_stop_words"], c["n_words"]).alias("stop_word_ratio"),
+            F.when(c["n_other_letters"] <= OTHER_LANGUAGE * c["n_words"], ratio(c["n_stop_words"], c["n_words"])).alias(
+                "stop_word_ratio"
+            ),
             ratio(c["n_dup_lines"], c["n_lines"]).alias("dup_line_ratio"),
             ratio(c["n_echoes"], c["n_words"]).alias("echo_ratio"),
         )
@@ -111,13 +122,13 @@ def too_short_or_repetitive(stats: Column) -> Column:
 
 
 def passes(stats: Column, rules=RULES) -> Column:
-    """Whether a text's statistics meet every limit of a threshold table."""
+    """Whether a text's statistics meet every limit of a threshold table; a NULL statistic has no limit."""
     verdict = ~too_short_or_repetitive(stats)
     for name, least, most in rules:
         if least is not None:
-            verdict &= stats[name] >= least
+            verdict &= F.coalesce(stats[name] >= least, F.lit(True))
         if most is not None:
-            verdict &= stats[name] <= most
+            verdict &= F.coalesce(stats[name] <= most, F.lit(True))
     return verdict
 
 

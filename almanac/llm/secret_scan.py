@@ -4,7 +4,8 @@ A candidate string is judged by the Shannon entropy of a window sliding over it.
 c * log2(c) over the window's character counts is updated for the one character that leaves
 and the one that enters, so a long string costs one step per character.  Strings on the
 allow-list are passed over, and so are windows that hold a familiar passage; a random window
-elsewhere in the same string still counts.
+elsewhere in the same string still counts.  Of class names, paths and the like, only what is not
+made of words is judged.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from almanac.llm.columns import find_all, let
+from almanac.llm.columns import find_all, let, running
 
 
 class Credential(NamedTuple):
@@ -69,6 +70,18 @@ _IN_ORDER = "|".join(_ORDER[i : i + 8] for i in range(len(_ORDER) - 7))
 FAMILIAR = rf"(.)\1{{5}}|(?i:example|sample|placeholder|changeme|{_IN_ORDER})"
 
 
+#: Parts that names and paths are made of: words by their case, numbers between separators, and the separators.
+WORD_LIKE = (
+    r"(?<![0-9a-z])(?=[A-Za-z][a-z]{2})[A-Z]?[a-z]*[aeiouy][a-z]*(?![0-9a-z])|"
+    r"(?<![0-9A-Za-z])[0-9]{1,8}(?![0-9A-Za-z])|[+/_=-]"
+)
+
+
+def without_words(value: Column) -> Column:
+    """What is left of a string without its word-like parts, if they make up three quarters of it; else all of it."""
+    return let(F.regexp_replace(value, WORD_LIKE, ""), lambda rest: F.when(4 * F.length(rest) <= F.length(value), rest).otherwise(value))
+
+
 def _no_spans() -> Column:
     return F.array().cast("array<struct<kind: string, start: int, end: int, value: string>>")
 
@@ -82,28 +95,16 @@ def spans(text: Column, kind: str, pattern: str, value_group: int = 0, accept=No
     pieces = F.split(text, pattern, -1)
     found = F.arrays_zip(find_all(text, pattern).alias("whole"), find_all(text, pattern, value_group).alias("value"))
 
-    def placed(pieces: Column) -> Column:
-        step = F.transform(
-            found,
-            lambda m, i: F.struct(F.length(pieces[i]).alias("gap"), F.length(m["whole"]).alias("size"), m["value"].alias("value")),
-        )
-        item = lambda start, m: F.struct(
-            F.lit(kind).alias("kind"),
-            start.cast("int").alias("start"),
-            (start + m["size"]).cast("int").alias("end"),
-            m["value"].alias("value"),
-        )
-        return F.aggregate(
-            step,
-            F.struct(F.lit(0).alias("at"), _no_spans().alias("done")),
-            lambda a, m: F.struct(
-                (a["at"] + m["gap"] + m["size"]).alias("at"),
-                F.array_append(a["done"], item(a["at"] + m["gap"], m)).alias("done"),
-            ),
-            lambda a: a["done"],
-        )
-
-    matches = F.when(text.rlike(pattern), let(pieces, placed)).otherwise(_no_spans())
+    def placed(pieces: Column, found: Column) -> Column:
+        steps = F.transform(found, lambda m, i: (F.length(pieces[i]) + F.length(m["whole"])).cast("long"))
+
+        def at(ends: Column, m: Column, i: Column) -> Column:
+            end = ends[i + 1].cast("int")
+            return F.struct(F.lit(kind).alias("kind"), (end - F.length(m["whole"])).alias("start"), end.alias("end"), m["value"].alias("value"))
+
+        return let(running(steps, F.lit(0).cast("long"), lambda a, x: a + x), lambda ends: F.transform(found, lambda m, i: at(ends, m, i)))
+
+    matches = F.when(text.rlike(pattern), let(pieces, lambda p: let(found, lambda f: placed(p, f)))).otherwise(_no_spans())
     return F.filter(matches, lambda m: accept(m["value"])) if accept else matches
 
 
@@ -158,7 +159,7 @@ def secret_spans(
     found = [
         spans(text, c.kind, c.pattern, c.value_group, lambda v, c=c: F.length(v) >= c.least_chars) for c in credentials
     ] + [
-        spans(text, c.kind, c.pattern, 0, lambda v, c=c: ~v.rlike(allowed) & (peak_entropy(v, width, familiar) >= c.least_bits))
+        spans(text, c.kind, c.pattern, 0, lambda v, c=c: ~v.rlike(allowed) & F.coalesce(peak_entropy(without_words(v), width, familiar) >= c.least_bits, F.lit(False)))
         for c in classes
     ]
     order = F.array(*(F.lit(c.kind) for c in (*credentials, *classes)))
@@ -174,15 +175,13 @@ def redact(text: Column, found: Column, mask: str = "[SECRET]") -> Column:
     ``found`` is ordered by start.  Texts without spans come back as they were.
     """
 
-    def step(a: Column, s: Column) -> Column:
-        gap = F.substring(text, a["at"] + 1, F.greatest(s["start"] - a["at"], F.lit(0)))
-        masked = F.when(s["start"] >= a["at"], F.concat(a["out"], gap, F.lit(mask))).otherwise(a["out"])
-        return F.struct(F.greatest(a["at"], s["end"]).alias("at"), masked.alias("out"))
+    def masked(until: Column) -> Column:
+        # until[i] is the end of all spans before span i.
+        piece = lambda s, i: F.when(
+            s["start"] >= until[i], F.concat(F.substring(text, (until[i] + 1).cast("int"), (s["start"] - until[i]).cast("int")), F.lit(mask))
+        ).otherwise("")
+        tail = F.substring(text, (F.element_at(until, -1) + 1).cast("int"), F.length(text))
+        return F.concat(F.array_join(F.transform(found, piece), ""), tail)
 
-    done = F.aggregate(
-        found,
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        step,
-        lambda a: F.concat(a["out"], F.substring(text, a["at"] + 1, F.length(text))),
-    )
-    return F.when(F.size(found) > 0, done).otherwise(text)
+    ends = F.transform(found, lambda s: s["end"].cast("long"))
+    return F.when(F.size(found) > 0, let(running(ends, F.lit(0).cast("long"), lambda a, x: F.greatest(a, x)), masked)).otherwise(text)

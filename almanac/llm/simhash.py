@@ -131,6 +131,20 @@ def near_fingerprints(nodes: DataFrame, max_bits: int = 3, blocks: int = 5, pivo
     return stars.union(links)
 
 
+def _grouped(docs: DataFrame, id: str, text: str, shingle: int, max_bits: int, blocks: int, pivots: int, seed: int) -> DataFrame:
+    """``id, fingerprint, label, component_id`` of every row; ``label`` tells groups apart even where ids repeat."""
+    marked = stored(docs.select(F.col(id).alias("id"), simhash(F.col(text), shingle, seed).alias("fingerprint")), "fingerprints")
+    nodes = stored(
+        marked.groupBy("fingerprint").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "distinct-fingerprints"
+    )
+    groups = connected_components(near_fingerprints(nodes, max_bits, blocks, pivots))
+    labelled = nodes.join(groups, nodes.fingerprint == groups.node, "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("label")
+    )
+    smallest = labelled.groupBy("label").agg(F.min("first").alias("component_id"))
+    return marked.join(labelled.join(smallest, "label").select("fingerprint", "label", "component_id"), "fingerprint")
+
+
 def near_duplicates(
     docs: DataFrame,
     id: str = "doc_id",
@@ -148,29 +162,35 @@ def near_duplicates(
     fingerprint 0 and link like any other.  Repeated rows stay repeated, and a NULL id is
     passed over as a group's smallest unless the group has no other.
     """
-    marked = stored(docs.select(F.col(id).alias("id"), simhash(F.col(text), shingle, seed).alias("fingerprint")), "fingerprints")
-    nodes = stored(
-        marked.groupBy("fingerprint").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "distinct-fingerprints"
-    )
-    groups = connected_components(near_fingerprints(nodes, max_bits, blocks, pivots))
-    labelled = nodes.join(groups, nodes.fingerprint == groups.node, "left").select(
-        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("label")
-    )
-    smallest = labelled.groupBy("label").agg(F.min("first").alias("component_id"))
-    by_fingerprint = labelled.join(smallest, "label").select("fingerprint", "component_id")
-    return marked.join(by_fingerprint, "fingerprint").select(F.col("id").alias(id), "fingerprint", "component_id")
+    found = _grouped(docs, id, text, shingle, max_bits, blocks, pivots, seed)
+    return found.select(F.col("id").alias(id), "fingerprint", "component_id")
 
 
-def without_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+def without_near_duplicates(
+    docs: DataFrame,
+    id: str = "doc_id",
+    text: str = "text",
+    shingle: int = 3,
+    max_bits: int = 3,
+    blocks: int = 5,
+    pivots: int = 16,
+    seed: int = 42,
+) -> DataFrame:
     """One row of each near-duplicate group: that of the smallest id, with all its columns.
 
-    Repeated rows of one id count as one.  A row without an id cannot be told from its like, so
-    it stays.
+    Repeated rows count as one.  Where different texts share an id, each group keeps its own.  A row without an
+    id cannot be told from its like, so it stays.
     """
-    groups = near_duplicates(docs.where(F.col(id).isNotNull()), id, text, **options)
-    kept = groups.where(F.col(id) == F.col("component_id")).select(F.col(id).alias("kept")).distinct()
-    return (
-        docs.join(kept, docs[id] == kept["kept"], "left_semi")
-        .dropDuplicates([id])
-        .union(docs.where(F.col(id).isNull()))
-    )
+    known = docs.where(F.col(id).isNotNull())
+    found = stored(_grouped(known, id, text, shingle, max_bits, blocks, pivots, seed), "near-duplicate-rows")
+    kept = found.where("id = component_id").groupBy("id", "label").agg(F.min("fingerprint").alias("fingerprint"))
+    # Only where one id has several texts does a row need its fingerprint to be recognised.
+    shared = found.groupBy("id").agg((F.min("fingerprint") < F.max("fingerprint")).alias("shared"))
+    kept = kept.join(shared, "id").select("id", "shared", F.when(F.col("shared"), F.col("fingerprint")).alias("fingerprint")).distinct()
+    repeated = kept.where("shared").select(F.col("id").alias("_id")).distinct()
+    asked = known.join(repeated, F.col(id) == F.col("_id"), "left")
+    asked = asked.withColumn("_print", simhash(F.when(F.col("_id").isNotNull(), F.col(text)), shingle, seed))
+    asked = asked.withColumn("_print", F.when(F.col("_id").isNotNull(), F.col("_print")))
+    same = (asked[id] == kept["id"]) & asked["_print"].eqNullSafe(kept["fingerprint"])
+    chosen = asked.join(kept, same, "left_semi").dropDuplicates([id, "_print"])
+    return chosen.select(*(F.col(f"`{c}`") for c in docs.columns)).union(docs.where(F.col(id).isNull()))

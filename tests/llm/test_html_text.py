@@ -45,6 +45,22 @@ def test_names_never_take_the_article(spark):
     assert texts(extract_text(df)) == {n: text for n, (_, text) in enumerate(pages)}
 
 
+def test_wrappers_of_the_whole_page_keep_its_text(spark):
+    # Made-up pages that are wrapped in a form or in an element named for a feature.
+    story = "<p>First, and long enough to be a story</p><p>Second</p>"
+    search = '<form action="/find"><label>Find it here</label><button>Go</button></form>'
+    pages = [
+        f"<form><article>{story}</article></form>",
+        f"<form method=post><nav>Menu</nav>{story}<input><select><option>A</select></form>",
+        f'<div class="banner-layout">{story}</div>',
+        f'<div id="page" class="promo-enabled">{search}{story}<div class="sidebar">More</div></div>',
+        f"<html><head><title>Never closed<meta name=a></head><body>{story}</body></html>",
+        f"{search}<article>{story}{search}</article>",
+    ]
+    df = spark.createDataFrame([(n, "http://a.example/", html) for n, html in enumerate(pages)], "page_id long, url string, html string")
+    assert texts(extract_text(df)) == dict.fromkeys(range(len(pages)), "First, and long enough to be a story\nSecond")
+
+
 def test_odd_pages(spark):
     rows = [
         (1, None, None),

@@ -60,3 +60,18 @@ def test_most_labelled_documents_are_judged_as_labelled(spark, data_dir):
 
 def test_empty_table(no_docs):
     assert no_docs.where(passes_rules(F.col("text"))).count() == 0
+
+
+#: Plain prose in languages without a list of stop words, written for the test.
+PROSE = [
+    "Вчера мы долго гуляли по старому городу и смотрели на реку, а потом зашли в маленькое кафе, где подавали горячий чай, свежий хлеб и варенье из вишни.",
+    "Wczoraj długo chodziliśmy po starym mieście i patrzyliśmy na rzekę, a potem weszliśmy do małej kawiarni, gdzie podawano gorącą herbatę, świeży chleb i dżem z wiśni.",
+    "Dün eski şehirde uzun süre yürüdük ve nehre baktık, sonra küçük bir kahveye girdik; orada sıcak çay, taze ekmek ve vişne reçeli vardı, akşam eve yorgun ama mutlu döndük.",
+    "कल हम पुराने शहर में देर तक घूमते रहे और नदी को देखते रहे, फिर एक छोटी दुकान में गए जहाँ गरम चाय और ताज़ी रोटी मिलती थी।",
+]
+
+
+def test_prose_of_other_languages_passes(spark):
+    words = " ".join(f"Zorp{i} blick{i} quandle{i}" for i in range(20))
+    df = spark.createDataFrame([(t,) for t in [*PROSE, words]], "text string")
+    assert [r.kept for r in df.select(passes_rules(F.col("text")).alias("kept")).collect()] == [True] * len(PROSE) + [False]

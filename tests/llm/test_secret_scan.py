@@ -1,5 +1,6 @@
 import math
 import re
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -76,3 +77,28 @@ def test_masked_text_has_no_secret_left(spark):
     assert all(r.left == [] for r in rows)
     assert [r.masked for r in rows[-3:]] == ["", None, "plain"]
     assert rows[3].masked == "[SECRET] stands alone, donaudampfschifffahrtsgesellschaft is a word"
+
+
+def test_names_and_paths_are_no_secrets(spark):
+    plain = [
+        "AbstractSingletonProxyFactoryBean",
+        "org/springframework/beans/BeanDefinitionParser",
+        "https://en.wikipedia.org/wiki/History_of_the_Byzantine_Empire_under_Justinian",
+        "/articles/2023/05/how-to-bake-sourdough-bread-v2",
+    ]
+    # A made-up key at the end of a long path.
+    hidden = "/home/service/configuration/production/credentials/storage/account/q8Zr7TnW2xLk5Vb9cYd3Hs6Mf1"
+    df = spark.createDataFrame([(t,) for t in [*plain, hidden]], "text string")
+    found = {r.text: r.s for r in df.select("text", secret_spans(F.col("text")).alias("s")).collect()}
+    assert found.pop(hidden) and not any(found.values())
+
+
+def test_many_secrets_in_one_text(spark):
+    # Made-up credentials, thousands in one text.
+    text = "".join(f"é token=abcdefgh{i:06d} " for i in range(8000))
+    df = spark.createDataFrame([(text,)], "text string").select(secret_spans(F.col("text")).alias("s"), "text")
+    start = time.monotonic()
+    r = df.select("s", redact(F.col("text"), F.col("s")).alias("masked")).first()
+    assert [(s.kind, s.start, s.end) for s in r.s if s.kind in BASE] == spans_by_hand(text)
+    assert r.masked == "é [SECRET] " * 8000
+    assert time.monotonic() - start < 20

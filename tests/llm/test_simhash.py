@@ -56,6 +56,14 @@ def test_one_row_of_each_group_stays(odd_docs, no_docs):
     assert without_near_duplicates(no_docs).count() == 0
 
 
+def test_different_texts_with_one_id_both_stay(spark):
+    # Made-up documents: id 1 has two unrelated texts, each with a copy.
+    a, b = " ".join(f"a{i}" for i in range(99)), " ".join(f"b{i}" for i in range(99))
+    rows = [(1, a), (1, b), (1, b), (2, a), (3, b), (4, "c d e f"), (4, "c d e f")]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == sorted([(1, a), (1, b), (4, "c d e f")])
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     other = spark.createDataFrame([(1000, 1001), (1001, 1000), (1002, 1002)], "a long, b long")
