@@ -175,7 +175,7 @@ def redact(text: Column, found: Column, mask: str = "[SECRET]") -> Column:
     ``found`` is ordered by start.  Texts without spans come back as they were.
     """
 
-    def masked(until: Column) -> Column:
+    def masked(found: Column, until: Column) -> Column:
         # until[i] is the end of all spans before span i.
         piece = lambda s, i: F.when(
             s["start"] >= until[i], F.concat(F.substring(text, (until[i] + 1).cast("int"), (s["start"] - until[i]).cast("int")), F.lit(mask))
@@ -183,5 +183,8 @@ def redact(text: Column, found: Column, mask: str = "[SECRET]") -> Column:
         tail = F.substring(text, (F.element_at(until, -1) + 1).cast("int"), F.length(text))
         return F.concat(F.array_join(F.transform(found, piece), ""), tail)
 
-    ends = F.transform(found, lambda s: s["end"].cast("long"))
-    return F.when(F.size(found) > 0, let(running(ends, F.lit(0).cast("long"), lambda a, x: F.greatest(a, x)), masked)).otherwise(text)
+    def all_masked(found: Column) -> Column:
+        ends = running(F.transform(found, lambda s: s["end"].cast("long")), F.lit(0).cast("long"), lambda a, x: F.greatest(a, x))
+        return F.when(F.size(found) > 0, let(ends, lambda until: masked(found, until))).otherwise(text)
+
+    return let(found, all_masked)

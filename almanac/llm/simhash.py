@@ -184,13 +184,16 @@ def without_near_duplicates(
     known = docs.where(F.col(id).isNotNull())
     found = stored(_grouped(known, id, text, shingle, max_bits, blocks, pivots, seed), "near-duplicate-rows")
     kept = found.where("id = component_id").groupBy("id", "label").agg(F.min("fingerprint").alias("fingerprint"))
-    # Only where one id has several texts does a row need its fingerprint to be recognised.
     shared = found.groupBy("id").agg((F.min("fingerprint") < F.max("fingerprint")).alias("shared"))
-    kept = kept.join(shared, "id").select("id", "shared", F.when(F.col("shared"), F.col("fingerprint")).alias("fingerprint")).distinct()
-    repeated = kept.where("shared").select(F.col("id").alias("_id")).distinct()
-    asked = known.join(repeated, F.col(id) == F.col("_id"), "left")
-    asked = asked.withColumn("_print", simhash(F.when(F.col("_id").isNotNull(), F.col(text)), shingle, seed))
-    asked = asked.withColumn("_print", F.when(F.col("_id").isNotNull(), F.col("_print")))
-    same = (asked[id] == kept["id"]) & asked["_print"].eqNullSafe(kept["fingerprint"])
-    chosen = asked.join(kept, same, "left_semi").dropDuplicates([id, "_print"])
-    return chosen.select(*(F.col(f"`{c}`") for c in docs.columns)).union(docs.where(F.col(id).isNull()))
+    kept = stored(kept.join(shared, "id").drop("label").distinct(), "kept-rows")
+    unknown = docs.where(F.col(id).isNull())
+    several = kept.where("shared")
+    alone = kept.where("NOT shared").select("id")
+    chosen = known.join(alone, known[id] == alone["id"], "left_semi").dropDuplicates([id])
+    if not several.isEmpty():
+        # Only where one id has several texts does a row need its fingerprint to be recognised.
+        ids = several.select("id").distinct()
+        printed = known.join(ids, known[id] == ids["id"], "left_semi").withColumn("_print", simhash(F.col(text), shingle, seed))
+        same = (printed[id] == several["id"]) & (printed["_print"] == several["fingerprint"])
+        chosen = chosen.union(printed.join(several, same, "left_semi").dropDuplicates([id, "_print"]).drop("_print"))
+    return chosen.union(unknown)
