@@ -24,7 +24,7 @@ STOP_WORDS = (
     "un", "une",
     "dan", "di", "ini", "itu", "yang", "untuk", "dengan", "tidak",
     "al", "con", "del", "el", "es", "las", "lo", "los", "no", "para", "por", "se", "su", "una", "y",
-)
+)
 
 #: Letters that none of these languages uses.  Texts where they are common have no list of stop words.
 OTHER_LETTERS = r"[\p{L}&&[^A-Za-zÀ-ÿŒœẞŸ]]+"

@@ -61,7 +61,7 @@ TURNS = [
     (2, 0, "system", "Be brief."), (2, 1, "assistant", "Yes."),
     (3, 2, "user", "Tell me about"), (3, 5, "assistant", " \n"),
     (4, None, "tool", None), (None, None, None, None), (5, 0, "user", "word. " * 50_000), (5, 1, "assistant", "é😀!"),
-]
+]
 
 
 def test_repaired_conversations(spark):
