@@ -23,7 +23,7 @@ from almanac.operators import attempts, catalog as cat_ops, curated as cur_ops
 from almanac.operators import estimates, monthly, observations as obs, periods, profiling, vintages, working_days
 from almanac.operators.anomalies import detect_value_anomalies as _anomalies
 from almanac.operators.forecast import forecast_next_month as _forecast
-from almanac.plans import backfill, curate, full_load as load_plan, ingest, serve
+from almanac.plans import backfill, curate, full_load as load_plan, ingest, revisions, serve
 from almanac.session import new_work_folder, read_table
 from almanac.sources import jdbc
 from almanac.sources.http import fetch_periods as _fetch
@@ -125,8 +125,17 @@ def tag_series(spark, folder):
 
 
 def route_by_grain(spark, folder):
-    """Raw rows of series with a supported grain, tagged with it, so each goes to its reduction."""
-    return cat_ops.route_by_grain(_t(spark, folder, "raw_observations"), _t(spark, folder, "series_catalog"))
+    """Raw rows of series with a supported grain, tagged with it, so each goes to its reduction.
+
+    The rejected series are reported with their grain text in a table of their own.
+    """
+    raw, catalog = _t(spark, folder, "raw_observations"), _t(spark, folder, "series_catalog")
+    report = new_work_folder(spark, "rejected_series")
+    cat_ops.rejected_series(raw, catalog).write.parquet(report)
+    rejected = spark.read.parquet(report).count()
+    if rejected:
+        log.warning("%d series have no usable grain (report in %s)", rejected, report)
+    return cat_ops.route_by_grain(raw, catalog)
 
 
 def validate_catalog(spark, folder):
@@ -359,16 +368,6 @@ def vintage_revisions(spark, folder):
     return vintages.vintage_revisions(_t(spark, folder, "raw_observations"), _t(spark, folder, "landed_files"))
 
 
-def upsert_curated_monthly(spark, folder):
-    """Merge the run's month-end values into the published table and write the merged table."""
-    out = new_work_folder(spark, "curated_merged")
-    merged = cur_ops.upsert_curated_monthly(
-        _t(spark, folder, "curated_prior"), _daily_months(spark, folder, sort=False)
-    )
-    merged.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
-
-
 def curated_vs_prior_diff(spark, folder):
     """Month-end values this run adds, removes or changes against the published table."""
     return cur_ops.curated_vs_prior_diff(_t(spark, folder, "curated_prior"), _daily_months(spark, folder, sort=False))
@@ -466,6 +465,12 @@ def backfill_gaps(spark, folder):
     )
 
 
+def refresh_changed_periods(spark, folder):
+    """Land the answers that differ from the stored years into a fresh raw folder; what the source revised."""
+    root = new_work_folder(spark, "refresh") + "/bronze"
+    return revisions.refresh_changed_periods(_t(spark, folder, "api_responses"), _t(spark, folder, "raw_observations"), root)
+
+
 def raw_to_curated(spark, folder):
     """Rebuild the curated layer from the raw observations; returns the curated rows.
 
