@@ -352,7 +352,7 @@ def stale_current_year(spark, folder):
 
 
 def detect_value_anomalies(spark, folder):
-    """Observations far from their series-year's quartiles: rescaled values and spikes."""
+    """Observations far from the values of the days before them: rescaled values and spikes."""
     return _anomalies(_t(spark, folder, "raw_observations"))
 
 
