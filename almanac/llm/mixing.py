@@ -74,15 +74,22 @@ def mixing_plan(
 def with_copies(docs: DataFrame, plan: DataFrame, id: str = "doc_id", source: str = "source", name: str = "copies") -> DataFrame:
     """The documents with the number of times the mix takes each, and its source's plan as ``mix``.
 
-    Rows with equal ids draw alike, and a rerun draws the same.
+    Rows with equal ids draw alike, and a rerun draws the same.  NULL ids draw as one id, and a NULL source is a
+    source like any other.  Columns of the documents named ``mix`` or ``name`` are replaced.
     """
+    kept = F.struct(*(c for c in docs.columns if c not in ("mix", name))).alias("doc")
+    keyed = docs.select(kept, F.col(id).alias("id"), F.col(source).alias("source"))
     plan = plan.select(F.struct("source", "source_size", "target", "rate", "seed").alias("mix"))
-    joined = docs.join(plan, F.col(source).eqNullSafe(F.col("mix.source")))
-    return joined.withColumn(name, _copies(F.col("mix.rate"), F.col("mix.seed"), id))
+    joined = keyed.join(plan, F.col("source").eqNullSafe(F.col("mix.source")))
+    return joined.select("doc.*", "mix", _copies(F.col("mix.rate"), F.col("mix.seed"), "id").alias(name))
 
 
 def mixed(docs: DataFrame, text: str = "text", id: str = "doc_id", source: str = "source", **options) -> DataFrame:
-    """The mix itself: every document as often as it is taken, with the columns it came with."""
+    """The mix itself: every document as often as it is taken, with the columns it came with, whatever their names.
+
+    A NULL or blank text has no words: it adds nothing to its source's size and is taken at the source's rate.  A source
+    without any words is left out, and an empty table gives an empty mix.
+    """
     narrow = docs.select(F.col(id).alias("id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"))
     plan = mixing_plan(stored(narrow, "document-sizes"), "id", "source", "size", **options)
     taken = with_copies(docs.select(F.struct(*docs.columns).alias("doc"), F.col(id).alias("id"), F.col(source).alias("source")), plan, "id")

@@ -120,7 +120,7 @@ def train(
     """Fit the model on at most ``most_rows`` rated documents, chosen by a hash of their id.
 
     Only the tokens of these documents' texts reach the driver, four bytes each.  Ratings without a grade or document
-    are passed over.
+    are passed over.  Other columns of ``docs``, whatever their names, are not read.
     """
     rated = ratings.where(F.col(grade).isNotNull()).select(F.col(id).alias("rated"), F.col(grade).cast("int").alias("grade"))
     sample = rated.orderBy(F.xxhash64("rated"), "rated", "grade").limit(most_rows)
@@ -132,7 +132,8 @@ def train(
             yield pd.Series([tokens(t, buckets, places).tobytes() for t in texts], dtype=object)
 
     # The sample has at most ``most_rows`` rows of two numbers, so it can go to every executor.
-    joined = docs.join(F.broadcast(sample), F.col(id) == F.col("rated")).select("rated", "grade", features(F.col(text)).alias("features"))
+    texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
+    joined = texts.join(F.broadcast(sample), F.col("id") == F.col("rated")).select("rated", "grade", features(F.col("text")).alias("features"))
     rows = joined.toArrow().to_pandas().sort_values(["rated", "grade"])
     if rows["grade"].nunique() < 2:
         raise ValueError("the ratings need two grades or more")

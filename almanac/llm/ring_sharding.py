@@ -53,6 +53,34 @@ def place_arcs(
     return parts
 
 
+def split_ranks(keyed: DataFrame, counts: dict[int, int], arcs: int, rows_together: int) -> DataFrame:
+    """The rows of (arc, hash, tie, ...) with their ``rank`` in the arc, from 0.
+
+    An arc far above the average, as that of a hot key, is numbered in several parts by its rows' ``tie``
+    hash, and each part goes on where those before it end.  There are at most a quarter more parts than arcs.
+    """
+    most = max(rows_together, 4 * sum(counts.values()) // arcs)
+    hot = {arc: -(-count // most) for arc, count in counts.items() if count > most}
+    numbered = lambda df, *by: df.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy("hash", "tie")) - 1)
+    if not hot:
+        return numbered(keyed, "arc")
+    session = keyed.sparkSession
+    parts = session.createDataFrame(list(hot.items()), "hot_arc long, parts long")
+    in_parts = keyed.join(F.broadcast(parts), F.col("arc") == F.col("hot_arc"), "left").withColumn(
+        "part_of_arc", F.coalesce(F.pmod("tie", "parts"), F.lit(0))
+    )
+    sizes = in_parts.where(F.col("hot_arc").isNotNull()).groupBy("arc", "part_of_arc").count().collect()
+    offsets, before = [], dict.fromkeys(hot, 0)
+    for arc, part, count in sorted(map(tuple, sizes)):
+        offsets.append((arc, part, before[arc]))
+        before[arc] += count
+    starts = session.createDataFrame(offsets, "hot_arc long, hot_part long, before long")
+    ranked = numbered(in_parts.drop("hot_arc", "parts"), "arc", "part_of_arc").join(
+        F.broadcast(starts), (F.col("arc") == F.col("hot_arc")) & (F.col("part_of_arc") == F.col("hot_part")), "left"
+    )
+    return ranked.withColumn("rank", F.col("rank") + F.coalesce("before", F.lit(0)))
+
+
 def shard_rows(
     docs: DataFrame,
     key: Column,
@@ -62,24 +90,26 @@ def shard_rows(
     slack: float = 0.0,
     shard: str = "shard",
     slot: str = "slot",
+    rows_together: int = 1_000_000,
 ) -> DataFrame:
     """The rows with their ``shard`` and a ``slot`` in it, numbered without gaps from 0.
 
     Without slack, the shards' row counts are at most one apart.  With slack a shard may exceed
     its even share by that part, and fewer rows move when shards are added.  ``key`` decides
-    the arc; equal and NULL keys share one.  A hot key is split over shards like any other
-    overflow, and rows are numbered per arc and never per shard.
+    the arc; equal and NULL keys share one, and a hash of the whole row orders them, so that a task that runs
+    again numbers them alike.  A hot key is split over shards like any other overflow, and one task
+    numbers at most about ``rows_together`` rows of it, or four times an average arc.  Columns of ``docs`` named
+    ``shard`` or ``slot`` are replaced.  An empty table stays empty.
     """
     arc = F.shiftrightunsigned(F.xxhash64(key), 64 - (arcs - 1).bit_length())
     counts = {r["arc"]: r["count"] for r in docs.select(arc.alias("arc")).groupBy("arc").count().collect()}
     parts = docs.sparkSession.createDataFrame(
         place_arcs(counts, arcs, shards, points, slack), "arc long, first long, past long, shard int, slot long"
     ).select(F.struct("*").alias("part"))
-    ranked = docs.select(F.struct("*").alias("row"), arc.alias("arc"), F.xxhash64(key).alias("hash")).withColumn(
-        "rank", F.row_number().over(Window.partitionBy("arc").orderBy("hash")) - 1
-    )
+    row = F.struct(*(c for c in docs.columns if c not in (shard, slot))).alias("row")
+    keyed = docs.select(row, arc.alias("arc"), F.xxhash64(key).alias("hash"), F.xxhash64(*docs.columns).alias("tie"))
     # At most one part per arc and one more for each shard that fills up: bounded by the ring.
-    placed = ranked.join(
+    placed = split_ranks(keyed, counts, arcs, rows_together).join(
         F.broadcast(parts),
         (F.col("arc") == F.col("part.arc")) & (F.col("rank") >= F.col("part.first")) & (F.col("rank") < F.col("part.past")),
     )

@@ -2,7 +2,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from almanac.llm.mixing import mixed, source_targets
+from almanac.llm.mixing import mixed, mixing_plan, source_targets, with_copies
 
 
 def shared_out(sizes, weights=(3, 1, 2), share=1.5, most=2.0):
@@ -46,6 +46,21 @@ def test_the_mix_reaches_its_targets_and_repeats(spark, some_docs):
     assert abs(total(first) / total(some_docs) - 1.5) < 0.05
 
 
+def test_every_source_comes_near_its_target(spark):
+    docs = spark.range(6000).select(
+        F.col("id").alias("doc_id"),
+        F.when(F.col("id") % 3 == 0, "big").when(F.col("id") % 7 == 0, None).otherwise("small").alias("source"),
+        (F.col("id") % 97 + 1).alias("size"),
+        F.lit("clash").alias("mix"),
+        F.lit("clash").alias("copies"),
+    )
+    taken = with_copies(docs, mixing_plan(docs))
+    assert taken.columns == ["doc_id", "source", "size", "mix", "copies"]
+    sums = taken.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("mix.target").alias("target"))
+    rows = sums.collect()
+    assert len(rows) == 3 and all(abs(r.taken / r.target - 1) < 0.01 for r in rows)
+
+
 def test_odd_rows(odd_docs, no_docs):
     assert set(mixed(odd_docs).columns) == set(odd_docs.columns)
     assert mixed(odd_docs).count() <= 2 * odd_docs.count()

@@ -29,7 +29,8 @@ def test_held_out_documents(spark, data_dir):
 
 def test_odd_rows(spark, odd_docs, no_docs):
     ratings = spark.createDataFrame([(3, 0), (4, 1), (7, None), (99, 1), (None, 1)], "doc_id long, grade int")
-    model = train(odd_docs, ratings, least_texts=1)
+    clashing = odd_docs.withColumns({"grade": F.lit("x"), "rated": F.lit("y")})
+    model = train(clashing, ratings, least_texts=1)
     rows = odd_docs.select(grade(F.col("text"), model).alias("g")).collect()
     assert len(rows) == odd_docs.count() and all(0 <= r.g.expected <= 1 for r in rows)
     assert no_docs.select(grade(F.col("text"), model)).count() == 0
