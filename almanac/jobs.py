@@ -19,7 +19,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almanac.operators import attempts, catalog as cat_ops, curated as cur_ops
+from almanac.operators import adjustments, attempts, catalog as cat_ops, curated as cur_ops
 from almanac.operators import estimates, monthly, observations as obs, periods, profiling, vintages, working_days
 from almanac.operators.anomalies import detect_value_anomalies as _anomalies
 from almanac.operators.forecast import forecast_next_month as _forecast
@@ -155,6 +155,16 @@ def accumulated_12_months(spark, folder):
     return monthly.accumulated_12_months(_t(spark, folder, "raw_observations"), _t(spark, folder, "series_catalog"))
 
 
+def real_monthly_returns(spark, folder):
+    """What each daily interest rate earned per month, before and after inflation."""
+    return adjustments.real_monthly_returns(_t(spark, folder, "raw_observations"), _t(spark, folder, "series_catalog"))
+
+
+def seasonally_adjusted(spark, folder):
+    """Each monthly series without its yearly pattern."""
+    return adjustments.seasonally_adjusted(_t(spark, folder, "raw_observations"), _t(spark, folder, "series_catalog"))
+
+
 def monthly_panel(spark, folder):
     """All series on one gapless monthly grid, the last known value carried over gaps."""
     return monthly.monthly_panel(_t(spark, folder, "raw_observations"), _t(spark, folder, "series_catalog"))
