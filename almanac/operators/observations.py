@@ -6,6 +6,8 @@ element of a raw file's JSON array, ``seq`` being the element's position.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,37 +77,40 @@ def rename_value(raw: DataFrame, name: str = "valor_mensal", strict: bool = Fals
     ).withColumnRenamed("valor", name)
 
 
+def month_ends_by_file(raw: DataFrame) -> DataFrame:
+    """``series, path, ano, mes, d, v``: each file's greatest row by (date, ``seq``) per series and month.
+
+    Date and ``seq`` are compared as one number, so that all of the aggregate's values have a fixed
+    width and Spark reduces the rows in a hash table that holds one entry per file and month, instead
+    of sorting all of them.  Rows without a valid date form one group per file with NULL ``ano`` and ``mes``.
+    """
+    rows = raw.select("series", "path", "seq", valid_date("data").alias("d"), valid_value("valor").alias("v"))
+    day = F.coalesce(F.dayofmonth("d"), F.lit(0)).cast("decimal(2,0)")
+    seq = F.coalesce("seq", F.lit(-(2**63))).cast("decimal(19,0)")
+    place = day * F.lit(Decimal(10**20)) + seq
+    return rows.groupBy("series", "path", calendar_year("d").alias("ano"), calendar_month("d").alias("mes")).agg(
+        F.max("d").alias("d"), F.max_by("v", place).alias("v")
+    )
+
+
 def _month_end_aggregate(raw: DataFrame, strict: bool, with_as_of: bool) -> DataFrame:
     """Per series and calendar month, the value of the greatest row by (date, path, seq).
 
-    ``max_by`` is reduced partially before the shuffle, so a series holding a large
-    share of all rows still sends one row per month and task.  A struct ordering
-    makes Spark aggregate by sorting; the leading hash prefix lets that sort
-    compare fixed-width keys instead of series names.  Rows without a
-    valid date form one group per series with NULL ``ano`` and ``mes``.
+    The rows are reduced to one per file and month first, so a series holding a large share of all rows
+    sends few of them, and the choice among files, which compares paths, meets few rows too.  Rows
+    without a valid date form one group per series with NULL ``ano`` and ``mes``.
     """
-    d = valid_date("data")
-    rows = raw.select(
-        "series",
-        "path",
-        "seq",
-        d.alias("d"),
-        valid_value("valor").alias("v"),
-        (is_bad_date("data") | is_bad_value("valor")).alias("bad"),
-        F.col("data").alias("data_text"),
-        F.col("valor").alias("valor_text"),
-    )
-    order = F.struct("d", "path", "seq")
     picked = F.struct("v", "d") if with_as_of else F.col("v")
-    aggs = [F.max_by(picked, order).alias("pick")]
-    if strict:
-        aggs.append(
-            F.max_by(F.struct("data_text", "valor_text"), F.col("bad").cast("int")).alias("bad_row")
-        )
-        aggs.append(F.max(F.col("bad").cast("int")).alias("n_bad"))
-    return rows.groupBy(
-        sort_prefix("series", "d"), "series", calendar_year("d").alias("ano"), calendar_month("d").alias("mes")
-    ).agg(*aggs).drop("prefix")
+    ends = month_ends_by_file(raw).groupBy(sort_prefix("series", "d"), "series", "ano", "mes").agg(
+        F.max_by(picked, F.struct("d", "path")).alias("pick")
+    ).drop("prefix")
+    if not strict:
+        return ends
+    bad = raw.where(is_bad_date("data") | is_bad_value("valor")).groupBy("series").agg(
+        F.first(F.struct(F.col("data").alias("data_text"), F.col("valor").alias("valor_text"))).alias("bad_row"),
+        F.count("*").alias("n_bad"),
+    )
+    return ends.join(bad, "series", "left")
 
 
 def _keep_grain(agg: DataFrame, catalog: DataFrame, grain: str) -> DataFrame:

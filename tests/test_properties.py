@@ -42,3 +42,15 @@ def test_repeated_rows_all_count(spark):
         "path string, series string, year int, seq bigint, data string, valor string",
     )
     assert [tuple(r) for r in monthly_last(raw).collect()] == [("s", 2020, 1, 2.0)]
+
+
+def test_month_ends_are_reduced_by_hashing_and_pick_the_greatest_place(spark):
+    big = 2**63 - 1
+    rows = [("p", "s", -big, "31/01/2020", "1"), ("p", "s", big, "30/01/2020", "2"), ("p", "s", 5 - big, "31/01/2020", "3"),
+            ("a", "s", big, "31/01/2020", "4"), ("p", "s", 7, "x", "5"), ("q", "s", 0, None, "6"), ("q", "s", 1, "01/02/2020", "x")]
+    raw = spark.createDataFrame(rows, "path string, series string, seq bigint, data string, valor string")
+    found = monthly_last(raw)
+    assert same(found, spark.createDataFrame([("s", 2020, 1, 3.0), ("s", 2020, 2, None), ("s", None, None, 6.0)], found.schema))
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    over_raw_rows = [line for line in plan.splitlines() if "Aggregate(" in line][-1]
+    assert "HashAggregate(" in over_raw_rows
