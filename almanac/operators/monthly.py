@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from almanac.functions import calendar_month, calendar_year, series_label, valid_date, valid_value
 from almanac.functions.sql import TYPED_SQL, grain_sql
 from almanac.operators.catalog import series_of_grain, supported_series
-from almanac.operators.observations import monthly_last
+from almanac.operators.observations import month_ends_by_file, monthly_last
 
 
 def _month_number() -> Column:
@@ -98,14 +98,13 @@ def month_end_history(raw: DataFrame, listing: DataFrame, catalog: DataFrame) ->
     with an unchanged value; ``valid_to`` is NULL for the current one.  Reading the
     rows valid at a past time gives the month-end table as it stood then.
     """
-    rows = raw.select(
-        "series", "path", "seq", valid_date("data").alias("d"), valid_value("valor").alias("v")
-    ).where(F.col("d").isNotNull())
     month = ("series", "ano", "mes")
     by_file_time = (
-        rows.join(listing.select("path", "modified_at"), "path")
-        .groupBy("series", calendar_year("d").alias("ano"), calendar_month("d").alias("mes"), "modified_at")
-        .agg(F.max(F.struct("d", "modified_at", "path", "seq", "v")).alias("latest"))
+        month_ends_by_file(raw)
+        .where(F.col("ano").isNotNull())
+        .join(listing.select("path", "modified_at"), "path")
+        .groupBy(*month, "modified_at")
+        .agg(F.max(F.struct("d", "modified_at", "path", "v")).alias("latest"))
         .join(series_of_grain(catalog, "daily"), "series")
     )
     in_time = Window.partitionBy(*month).orderBy("modified_at")
