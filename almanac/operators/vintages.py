@@ -2,58 +2,80 @@
 
 A file is later when its listing's ``modified_at`` is greater, ties going to the
 greater path; files missing from the listing rank as oldest.  Within a file the
-greater ``seq`` wins.  Rows are first reduced per (series, date, file), so the
-listing join and the final reduction see one row per file and date.
+greater ``seq`` wins.
+
+Rows are first reduced to one per file and month, with a value for each day of the month.  The
+aggregate's values have a fixed width, so Spark reduces the rows in a hash table before anything is
+shuffled, and paths and listing times travel once a month and not once a date.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almanac.functions import valid_date, valid_value
-from almanac.functions.grouping import sort_prefix
+from almanac.functions import calendar_month, calendar_year, valid_date, valid_value
 from almanac.functions.sql import TYPED_SQL
 
+DAYS = range(1, 32)
+
 
-def _per_file(raw: DataFrame, listing: DataFrame) -> DataFrame:
+def _months_by_file(raw: DataFrame) -> DataFrame:
+    """``series, path, ano, mes, held, valores``: the value of each day, and as bits the days that the file holds."""
     rows = raw.select(
-        "series", "path", "seq", valid_date("data").alias("data"), valid_value("valor").alias("v")
-    ).where(F.col("data").isNotNull())
-    per_file = rows.groupBy("series", "data", "path").agg(F.max_by("v", "seq").alias("valor"))
-    return per_file.join(listing.select("path", "modified_at"), "path", "left")
+        "series", "path", "seq", valid_date("data").alias("d"), valid_value("valor").alias("v")
+    ).where(F.col("d").isNotNull()).withColumn("day", F.dayofmonth("d"))
+    return (
+        rows.groupBy("series", "path", calendar_year("d").alias("ano"), calendar_month("d").alias("mes"))
+        .agg(
+            F.bit_or(F.expr("shiftleft(1, day - 1)")).alias("held"),
+            *[F.max_by("v", F.when(F.col("day") == day, F.col("seq"))).alias(f"v{day}") for day in DAYS],
+        )
+        .select("series", "path", "ano", "mes", "held", F.array(*[f"v{day}" for day in DAYS]).alias("valores"))
+    )
 
 
-def latest_vintage_observations(raw: DataFrame, listing: DataFrame) -> DataFrame:
-    """``series, data, valor, path``: per series and date, the row of the latest file."""
-    per_file = _per_file(raw, listing)
+def _vintages(raw: DataFrame, listing: DataFrame, least: int = 1) -> DataFrame:
+    """``series, data, found``: each date's ``valor, path`` in every file that holds it, the latest file first.
+
+    Months held by fewer than ``least`` files are left out.
+    """
+    dated = _months_by_file(raw).join(listing.select("path", "modified_at").distinct(), "path", "left")
+    files = F.sort_array(F.collect_list(F.struct("modified_at", "path", "held", "valores")), asc=False)
+    months = dated.groupBy("series", "ano", "mes").agg(files.alias("files")).where(F.size("files") >= least)
+
+    def on_day(day: Column) -> Column:
+        holders = F.filter("files", lambda f: f["held"].bitwiseAND(F.call_function("shiftleft", F.lit(1), day - 1)) != 0)
+        found = F.transform(holders, lambda f: F.struct(F.get(f["valores"], day - 1).alias("valor"), f["path"].alias("path")))
+        return F.struct(day.alias("day"), found.alias("found"))
+
+    days = F.transform(F.array(*[F.lit(day) for day in DAYS]), on_day)
     return (
-        per_file.groupBy(sort_prefix("series", "data"), "series", "data")
-        .agg(F.max_by(F.struct("valor", "path"), F.struct("modified_at", "path")).alias("w"))
-        .select("series", "data", "w.valor", "w.path")
+        months.select("series", "ano", "mes", F.inline(days))
+        .where(F.size("found") >= least)
+        .select("series", F.make_date("ano", "mes", "day").alias("data"), "found")
     )
 
 
+def latest_vintage_observations(raw: DataFrame, listing: DataFrame) -> DataFrame:
+    """``series, data, valor, path``: per series and date, the row of the latest file."""
+    latest = F.col("found")[0]
+    return _vintages(raw, listing).select("series", "data", latest["valor"].alias("valor"), latest["path"].alias("path"))
+
+
 def vintage_revisions(raw: DataFrame, listing: DataFrame) -> DataFrame:
     """Values that changed between the first and the latest vintage of a series and date."""
-    per_file = _per_file(raw, listing)
-    order = F.struct("modified_at", "path")
-    row = F.struct("valor", "path")
+    old, new = F.element_at("found", -1), F.col("found")[0]
     return (
-        per_file.groupBy(sort_prefix("series", "data"), "series", "data")
-        .agg(
-            F.count("*").alias("n_files"),
-            F.min_by(row, order).alias("old"),
-            F.max_by(row, order).alias("new"),
-        )
-        .where((F.col("n_files") >= 2) & ~F.col("old.valor").eqNullSafe(F.col("new.valor")))
+        _vintages(raw, listing, least=2)
+        .where(~old["valor"].eqNullSafe(new["valor"]))
         .select(
             "series",
             "data",
-            F.col("old.valor").alias("old_valor"),
-            F.col("new.valor").alias("new_valor"),
-            F.col("old.path").alias("old_path"),
-            F.col("new.path").alias("new_path"),
+            old["valor"].alias("old_valor"),
+            new["valor"].alias("new_valor"),
+            old["path"].alias("old_path"),
+            new["path"].alias("new_path"),
         )
     )
 
