@@ -2,7 +2,7 @@
 
 import datetime
 
-from almanac.operators.vintages import latest_vintage_observations
+from almanac.operators.vintages import latest_vintage_observations, vintage_revisions
 
 DAY = datetime.date(2020, 1, 31)
 
@@ -22,7 +22,12 @@ def test_latest_file_that_holds_a_date_wins_even_without_a_value(spark):
     assert found == {("s", datetime.date(2020, 1, 1), 3.0, "a"), ("s", datetime.date(2020, 1, 2), 5.0, "c"), ("s", DAY, None, "b")}
 
 
+def test_unlisted_files_are_the_first_vintage(spark):
+    assert [tuple(r) for r in vintage_revisions(*tables(spark)).collect()] == [("s", DAY, 4.0, None, "c", "b")]
+
+
 def test_no_shuffle_carries_a_row_for_each_date(spark):
-    plan = latest_vintage_observations(*tables(spark))._jdf.queryExecution().executedPlan().toString()
-    keys = [line for line in plan.splitlines() if "hashpartitioning(" in line]
-    assert keys and not any("data#" in line for line in keys)
+    for report in (latest_vintage_observations, vintage_revisions):
+        plan = report(*tables(spark))._jdf.queryExecution().executedPlan().toString()
+        keys = [line for line in plan.splitlines() if "hashpartitioning(" in line]
+        assert keys and not any("data#" in line for line in keys)
