@@ -78,10 +78,21 @@ def raw_volume_by_series(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_date_report(raw: DataFrame) -> DataFrame:
-    """Valid dates held by two or more rows of a series, with their files and distinct values."""
-    rows = raw.select("series", "path", valid_date("data").alias("data"), valid_value("valor").alias("v"))
+    """Valid dates held by two or more rows of a series, with their files and distinct values.
+
+    Counting distinct files and values costs a row for each of them, so only the rows of months
+    that repeat a date are counted: those with more rows than days held.
+    """
+    d = valid_date("data")
+    rows = raw.select(
+        "series", "path", d.alias("data"), valid_value("valor").alias("v"), calendar_year(d).alias("ano"), calendar_month(d).alias("mes")
+    ).where(F.col("data").isNotNull())
+    month = ["series", "ano", "mes"]
+    held = F.bit_or(F.call_function("shiftleft", F.lit(1), F.dayofmonth("data") - 1))
+    repeating = rows.groupBy(*month).agg(F.count("*").alias("n"), held.alias("held")).where(F.col("n") > F.bit_count("held"))
     return (
-        rows.where(F.col("data").isNotNull())
+        # Hashing the few months spares a sort of all rows.
+        rows.join(repeating.select(*month).hint("shuffle_hash"), month)
         .groupBy("series", "data")
         .agg(
             F.count("*").alias("n_rows"),

@@ -1,4 +1,5 @@
 import collections
+import datetime
 
 """Invariants: partitioning never changes results, and writes are idempotent."""
 
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 
 from almanac.operators.attempts import latest_attempt_per_period
 from almanac.operators.observations import monthly_last
+from almanac.operators.profiling import duplicate_date_report
 from almanac.operators.vintages import latest_vintage_observations
 from almanac.session import read_table
 from tests.support import spark_rows
@@ -54,3 +56,12 @@ def test_month_ends_are_reduced_by_hashing_and_pick_the_greatest_place(spark):
     plan = found._jdf.queryExecution().sparkPlan().toString()
     over_raw_rows = [line for line in plan.splitlines() if "Aggregate(" in line][-1]
     assert "HashAggregate(" in over_raw_rows
+
+
+def test_only_months_that_repeat_a_date_are_counted(spark):
+    rows = [("p", "s", "31/01/2020", "1"), ("q", "s", "31/01/2020", "NaN"), ("q", "s", "31/01/2020", "x"), ("q", "s", "30/01/2020", "1"),
+            ("p", "s", "01/02/2020", "1"), ("p", "s", "29/02/2020", "1"), ("p", "t", "31/01/2020", "1"), ("p", "t", "x", "1"), ("p", "t", "x", "1")]
+    found = duplicate_date_report(spark.createDataFrame(rows, "path string, series string, data string, valor string"))
+    assert [tuple(r) for r in found.collect()] == [("s", datetime.date(2020, 1, 31), 3, 2, 2)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" in plan and "Join Inner" in plan[plan.index("Expand"):]
